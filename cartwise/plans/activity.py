@@ -151,3 +151,8 @@ def merchant_daily_engagement_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def repeated_action_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_action_users(_log(spark, tables_dir))
+
+
+def dedup_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cartwise.operators.aggregates import dedup_actions
+    return dedup_actions(_log(spark, tables_dir))
