@@ -1,9 +1,13 @@
 """Approximate aggregates with bounded error.
 
-All of them are mergeable sketches that Spark runs as partial aggregates:
-HyperLogLog++ registers for distinct counts and Greenwald-Khanna summaries
-for quantiles, each a few kilobytes per group whatever the group's size, so a
-merchant holding a third of the log costs no more memory than any other.
+All of them are mergeable sketches that Spark runs as partial aggregates,
+so a merchant holding a third of the log costs no more memory than any other:
+
+- distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): a
+  small group is kept as a list of hash coupons, exact up to rare 26-bit
+  coupon collisions and only as large as the group, and a large group as
+  2^lgK registers;
+- quantiles use Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
@@ -11,21 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: 2%, so
-# 5% is 2.5 standard deviations and 10% is 5.
-DISTINCT_RSD = 0.02
+# log2 of the HLL sketch's register count: 4096 registers, a relative
+# standard error of about 1.6%, so 5% is 3 standard errors and 10% is 6.
+HLL_LG_K = 12
 # Greenwald-Khanna accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(c: str, rsd: float = DISTINCT_RSD) -> Column:
+def approx_distinct(c: str, lg_k: int = HLL_LG_K) -> Column:
     """Estimated distinct non-NULL values (0 when there are none)."""
-    return F.coalesce(F.approx_count_distinct(c, rsd), F.lit(0)).cast("bigint")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+    return F.coalesce(estimate, F.lit(0)).cast("bigint")
 
 
 def approx_distinct_by(df: DataFrame, key: str | Column, value: str, name: str = "users_est",
-                       rsd: float = DISTINCT_RSD) -> DataFrame:
-    return df.groupBy(key).agg(approx_distinct(value, rsd).alias(name))
+                       lg_k: int = HLL_LG_K) -> DataFrame:
+    return df.groupBy(key).agg(approx_distinct(value, lg_k).alias(name))
 
 
 def approx_quantiles_by(df: DataFrame, key: str, value: str, quantiles: dict[str, float],
