@@ -52,8 +52,14 @@ def dedup_actions(log: DataFrame, order_by: str = "log_seq") -> DataFrame:
 
 
 def distinct_count_with_null(c: str | Column) -> Column:
-    """Distinct values of a column, NULL counting as one value."""
-    return F.count_distinct(F.struct(col_of(c)))
+    """Distinct values of a column, NULL counting as one value.
+
+    Written as the distinct non-NULL count plus one when a NULL occurs, so
+    the distinct step groups on the plain column (a primitive hash key)
+    rather than on a struct wrapping it.
+    """
+    col = col_of(c)
+    return F.count_distinct(col) + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))
 
 
 def distinct_buyers(log: DataFrame, day: int = schemas.DOUBLE_ELEVEN) -> DataFrame:
