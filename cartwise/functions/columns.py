@@ -48,20 +48,26 @@ def is_engagement(c: str | Column = "action_type", rule: str = "known") -> Colum
     """
     action = col_of(c)
     if rule == "known":
-        return F.coalesce(action.isin(*schemas.ENGAGEMENT), F.lit(False))
+        # A plain IN (NULL for a NULL action, which a filter drops) so that
+        # the predicate reaches the Parquet scan.
+        return action.isin(*schemas.ENGAGEMENT)
     if rule == "non_click":
         return ~action.eqNullSafe(F.lit(schemas.CLICK))
     raise ValueError(f"unknown engagement rule {rule!r}")
 
 
 def is_young(c: str | Column = "age_range", ages: tuple[int, ...] = schemas.YOUNG_AGES) -> Column:
-    """Profile age in the young buckets; unknown (0), NULL and others are not."""
-    return F.coalesce(col_of(c).isin(*ages), F.lit(False))
+    """Profile age in the young buckets; unknown (0), NULL and others are not.
+
+    NULL for a NULL age, which a filter drops; kept a plain IN so that it is
+    pushed into the scan.
+    """
+    return col_of(c).isin(*ages)
 
 
 def is_young_text(c: str | Column = "age_range", ages: tuple[int, ...] = schemas.YOUNG_AGES) -> Column:
     """Young test on an age stored as text: only the exact text of a young code."""
-    return F.coalesce(col_of(c).isin(*[str(a) for a in ages]), F.lit(False))
+    return col_of(c).isin(*[str(a) for a in ages])
 
 
 def int_from_text(c: str | Column, type_name: str = "int") -> Column:
