@@ -19,6 +19,7 @@ from cartwise import schemas
 from cartwise.operators import ml
 from cartwise.operators.filters import unknown_to_null
 from cartwise.plans.features import scoring_features, training_features
+from cartwise.session import materialize
 from cartwise.sources.tables import read_table
 
 SEED = 42
@@ -98,7 +99,8 @@ def tune_repeat_buyer_model(features_df: DataFrame, reg_params: tuple[float, ...
     with the highest AUC (ties to the earlier setting).
     """
     settings = [("logistic", r, w) for w in (False, True) for r in reg_params] + [("random_forest", None, False)]
-    features_df = features_df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every setting reads the same rows: cut their lineage once.
+    features_df = materialize(features_df)
     rows = []
     try:
         for i, (kind, reg, weighted) in enumerate(settings):

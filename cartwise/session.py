@@ -46,3 +46,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_workdir(spark: SparkSession, purpose: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage before it is reused by many jobs.
+
+    With a shared checkpoint folder the rows are written there
+    (``checkpoint``), so losing an executor costs a re-read, not a recompute
+    of the whole plan; without one they are persisted in memory and on disk.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    has_folder = bool(spark.sparkContext.getCheckpointDir())
+    if not has_folder:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+            has_folder = True
+    if has_folder:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
