@@ -156,3 +156,36 @@ def repeated_action_users_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def dedup_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cartwise.operators.aggregates import dedup_actions
     return dedup_actions(_log(spark, tables_dir))
+
+
+def cart_abandonment_by_item(log: DataFrame, day: int = DAY) -> DataFrame:
+    """Per item, users who added it to the cart on the day and how many of them did not buy it that day.
+
+    The day's cart and purchase rows are first reduced to one row per
+    (item, user), so the per-item step counts users, never logged rows.
+    """
+    rows = log.where((F.col("time_stamp") == F.lit(day)) & F.col("action_type").isin(schemas.CART, schemas.PURCHASE)
+                     & F.col("item_id").isNotNull() & F.col("user_id").isNotNull())
+    per_user = rows.groupBy("item_id", "user_id").agg(
+        F.max((F.col("action_type") == schemas.CART).cast("int")).alias("carted"),
+        F.max((F.col("action_type") == schemas.PURCHASE).cast("int")).alias("bought"))
+    out = per_user.where(F.col("carted") == 1).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("carting_users"),
+        F.count_if(F.col("bought") == 0).alias("abandoning_users"))
+    return out.withColumn("abandonment_rate", safe_ratio("abandoning_users", "carting_users"))
+
+
+def buyer_merchant_spread(log: DataFrame, day: int = DAY) -> DataFrame:
+    """How many merchants each buyer of the day bought from, as a distribution: merchants, buyers."""
+    rows = log.where((F.col("time_stamp") == F.lit(day)) & (F.col("action_type") == schemas.PURCHASE)
+                     & F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
+    per_buyer = rows.groupBy("user_id").agg(F.count_distinct("seller_id").alias("merchants"))
+    return per_buyer.groupBy("merchants").agg(F.count(F.lit(1)).alias("buyers"))
+
+
+def cart_abandonment_by_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cart_abandonment_by_item(_log(spark, tables_dir))
+
+
+def buyer_merchant_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyer_merchant_spread(_log(spark, tables_dir))
