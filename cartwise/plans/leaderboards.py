@@ -23,6 +23,7 @@ from cartwise.functions.text import leaderboard_line
 from cartwise.operators.aggregates import count_by, first_seen
 from cartwise.operators.joins import events_of_users, young_user_ids
 from cartwise.operators.topk import top_k, top_k_per_group
+from cartwise.session import materialize
 from cartwise.sources.tables import read_table
 
 DAY = schemas.DOUBLE_ELEVEN
@@ -171,12 +172,25 @@ def leaderboard_rank_changes(log: DataFrame, day: int = DAY, k: int = 100) -> Da
 
 
 def report_boards(log: DataFrame, info: DataFrame, packed: DataFrame, day: int = DAY, k: int = 100) -> DataFrame:
-    """The four boards of the activity report as (board, rank, id, cnt)."""
+    """The four boards of the activity report as (board, rank, id, cnt).
+
+    Both first-seen boards come from one collapse of the non-click log: the
+    young-merchant board keeps the young users' rows among the same first
+    rows (youth is a property of the user, which is part of the key).  The
+    collapse is the expensive step, a shuffle of the whole non-click log, so
+    its small result for the day is materialized once and both boards read it.
+    """
+    firsts = first_seen(log.where(is_engagement("action_type", "non_click")),
+                        ["user_id", "item_id", "action_type", "time_stamp", "seller_id", "log_seq"])
+    on_day = materialize(firsts.where(F.col("time_stamp") == F.lit(day)))
+    items_dedup = top_k(count_by(on_day, "item_id"), "item_id", k)
+    young = events_of_users(on_day, young_user_ids(info))
+    merchants = top_k(count_by(young, "seller_id").withColumnRenamed("seller_id", "merchant_id"), "merchant_id", k)
     boards = [
         ("top_items", top_items(log, day, k), "item_id"),
-        ("top_items_dedup", top_items_dedup(log, day, k), "item_id"),
+        ("top_items_dedup", items_dedup, "item_id"),
         ("top_young_merchants_packed", top_young_merchants_packed(packed, day, k), "merchant_id"),
-        ("top_young_merchants", top_young_merchants(log, info, day, k), "merchant_id"),
+        ("top_young_merchants", merchants, "merchant_id"),
     ]
     parts = [b.select(F.lit(name).alias("board"), "rank", F.col(key).alias("id"), "cnt") for name, b, key in boards]
     out = parts[0]

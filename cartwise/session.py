@@ -8,9 +8,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for a large cluster reading the log at full size.  Adaptive execution
+# starts from many shuffle partitions and coalesces them to ~256 MB each at run
+# time, splits skewed join partitions, and broadcasts a side only after
+# measuring it; streaming state lives in RocksDB on local disk, checkpointed to
+# the shared folder, so the dedup and count state can outgrow memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "cartwise",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution on and the UI off."""
+    """Create (or reuse) a session with adaptive execution on and the UI off.
+
+    For a cluster, pass ``extra=CLUSTER_SETTINGS`` (and the cluster's master).
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -21,6 +44,8 @@ def build_session(master: str = "local[*]", app_name: str = "cartwise",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
