@@ -67,6 +67,11 @@ def histogram_lines(info: DataFrame) -> DataFrame:
     return gender.unionByName(age)
 
 
+def write_histogram_lines(lines: DataFrame, out_dir: str) -> None:
+    """Write each histogram of ``histogram_lines`` as one text file under ``out_dir/histogram=<name>/``."""
+    lines.repartition(1).write.mode("overwrite").partitionBy("histogram").text(out_dir)
+
+
 def merchant_audience_breakdown(log: DataFrame, info: DataFrame) -> DataFrame:
     """Per merchant, season engagement rows by the acting users' age and gender.
 

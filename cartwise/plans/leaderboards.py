@@ -212,6 +212,13 @@ def leaderboard_lines(log: DataFrame, info: DataFrame, day: int = DAY, k: int =
     return out
 
 
+def write_leaderboard_lines(lines: DataFrame, out_dir: str) -> None:
+    """Write every (board, style) of ``leaderboard_lines`` as one text file, lines in rank order,
+    under ``out_dir/board=<name>/style=<style>/``, in one job."""
+    (lines.repartition(1).sortWithinPartitions("board", "style", "rank").select("board", "style", "line")
+     .write.mode("overwrite").partitionBy("board", "style").text(out_dir))
+
+
 def write_report(report: DataFrame, out_dir: str) -> None:
     """Write every board of a report as text under ``out_dir/board=<name>/``.
 

@@ -76,6 +76,17 @@ def train_repeat_buyer_model(features_df: DataFrame, feature_cols: tuple[str, ..
     return ModelRun(model, predictions, holdout_metrics(predictions), tuple(feature_cols))
 
 
+def save_model(run: ModelRun, path: str) -> None:
+    """Store the fitted pipeline (assembler, category coding, classifier) for later scoring."""
+    run.model.write().overwrite().save(path)
+
+
+def load_model(path: str, features: tuple[str, ...] = schemas.MODEL_FEATURES) -> ModelRun:
+    """A stored pipeline, ready for :func:`score_pairs` (no holdout attached)."""
+    model = PipelineModel.load(path)
+    return ModelRun(model, None, None, tuple(features))
+
+
 def score_pairs(run: ModelRun, rows: DataFrame) -> DataFrame:
     """Fill ``prob`` for scoring rows: the model's probability of label 1 where
     every model feature is present, NULL where one is missing."""
