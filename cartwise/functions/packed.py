@@ -68,3 +68,28 @@ def counts_as_coded(day: int, row_day: Column) -> callable:
 def count_matching_entries(predicate, c: str | Column = "activity_log") -> Column:
     """Number of non-empty entries of the row that satisfy ``predicate``."""
     return F.size(F.filter(entries(c), predicate)).cast("bigint")
+
+
+def unpack_activity(c: str | Column = "activity_log") -> Column:
+    """The packed list as an array of typed entries, in list order, empty entries skipped.
+
+    Each entry becomes (item_id, cat_id, brand_id, time_stamp, action_type):
+    the action from the entry's last character, the other fields from a
+    complete five-field entry (NULL where empty or malformed).
+    """
+    def parse(entry: Column) -> Column:
+        fields = entry_fields(entry)
+        complete = F.size(fields) == F.lit(ENTRY_FIELDS)
+
+        def field(i: int, type_name: str) -> Column:
+            return F.when(complete, F.try_element_at(fields, F.lit(i)).try_cast(type_name))
+
+        action = entry_action_char(entry)
+        return F.struct(
+            F.try_element_at(fields, F.lit(1)).try_cast("bigint").alias("item_id"),
+            field(2, "bigint").alias("cat_id"),
+            field(3, "bigint").alias("brand_id"),
+            field(4, "int").alias("time_stamp"),
+            F.when(action.rlike("^[0-9]$"), action.cast("int")).alias("action_type"))
+
+    return F.transform(entries(c), parse)

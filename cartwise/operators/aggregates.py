@@ -69,21 +69,85 @@ def distinct_buyers(log: DataFrame, day: int = schemas.DOUBLE_ELEVEN) -> DataFra
     return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_purchases"))
 
 
+PAIR_KEYS = ("user_id", "merchant_id")
+
+
+def _pair_rows(log: DataFrame) -> DataFrame:
+    return log.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull()).withColumnRenamed(
+        "seller_id", "merchant_id")
+
+
+def lognum() -> Column:
+    """Rows of the pair."""
+    return F.count(F.lit(1)).alias("lognum")
+
+
+def action_counts() -> list[Column]:
+    """Rows of the pair per action: click, shoppingcart, purchase, favorite (0 when none)."""
+    return [action_count(code).alias(name) for code, name in schemas.ACTION_COLUMNS.items()]
+
+
+def distinct_items() -> Column:
+    return distinct_count_with_null("item_id").alias("itemNum")
+
+
+def distinct_categories() -> Column:
+    return distinct_count_with_null("cat_id").alias("catNum")
+
+
+def active_days() -> Column:
+    return distinct_count_with_null("time_stamp").alias("dayNum")
+
+
+def pair_event_count(log: DataFrame) -> DataFrame:
+    """Rows per (user, merchant) pair: lognum."""
+    return _pair_rows(log).groupBy(*PAIR_KEYS).agg(lognum())
+
+
+def pair_action_counts(log: DataFrame) -> DataFrame:
+    """Rows per pair and action, pivoted to click, shoppingcart, purchase, favorite."""
+    return _pair_rows(log).groupBy(*PAIR_KEYS).agg(*action_counts())
+
+
+def pair_distinct_items(log: DataFrame) -> DataFrame:
+    """Distinct items per pair (NULL one value): itemNum."""
+    return _pair_rows(log).groupBy(*PAIR_KEYS).agg(distinct_items())
+
+
+def pair_distinct_categories(log: DataFrame) -> DataFrame:
+    """Distinct categories per pair (NULL one value): catNum."""
+    return _pair_rows(log).groupBy(*PAIR_KEYS).agg(distinct_categories())
+
+
+def pair_active_days(log: DataFrame) -> DataFrame:
+    """Distinct day codes per pair (NULL one value): dayNum."""
+    return _pair_rows(log).groupBy(*PAIR_KEYS).agg(active_days())
+
+
 def pair_activity(log: DataFrame) -> DataFrame:
-    """Activity counts of every (user, merchant) pair, in one scan of the log.
+    """All ten activity counts of every (user, merchant) pair, in one scan of the log.
 
     lognum counts the pair's rows; click, shoppingcart, purchase and favorite
     the rows of each action (0 when none); itemNum, catNum and dayNum the
     distinct item, category and day values, NULL counting as one value.
+    One aggregation computes them all (the three distinct counts share one
+    expansion of the rows), instead of one pass and one join per feature.
     """
-    rows = log.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
-    return rows.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
-        F.count(F.lit(1)).alias("lognum"),
-        *[action_count(code).alias(name) for code, name in schemas.ACTION_COLUMNS.items()],
-        distinct_count_with_null("item_id").alias("itemNum"),
-        distinct_count_with_null("cat_id").alias("catNum"),
-        distinct_count_with_null("time_stamp").alias("dayNum"),
-    )
+    return _pair_rows(log).groupBy(*PAIR_KEYS).agg(
+        lognum(), *action_counts(), distinct_items(), distinct_categories(), active_days())
+
+
+def with_action_key(log: DataFrame, name: str = "action_key") -> DataFrame:
+    """Add the ``user#item#action`` text key (NULL fields empty), as used by text exports."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ACTION_KEY]
+    return log.withColumn(name, F.concat_ws("#", *parts))
+
+
+def with_action_indicators(counts: DataFrame, count: str = "times") -> DataFrame:
+    """Per-action columns holding ``count`` where the row's action matches, else 0."""
+    return counts.withColumns({
+        name: (F.col("action_type") == F.lit(code)).cast("long") * F.col(count)
+        for code, name in schemas.ACTION_COLUMNS.items()})
 
 
 def gender_ratio(info: DataFrame) -> DataFrame:

@@ -44,9 +44,25 @@ def label_counts(df: DataFrame, label: str = "label") -> dict:
     return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def class_weights(df: DataFrame, label: str = "label", weight: str = "weight") -> DataFrame:
-    """Balanced weights n / (2 * n_c) per row; a single label present is an error."""
+# Fixed weights of the alternative weighting: repeat buyers count five times
+# as much as the others.
+FIXED_WEIGHTS = {0: 0.2, 1: 1.0}
+
+
+def class_weights(df: DataFrame, label: str = "label", weight: str = "weight",
+                  weights: str = "balanced") -> DataFrame:
+    """Per-row class weights: balanced n / (2 * n_c), or the fixed 0.2 / 1.0.
+
+    A single label present is an error under either scheme.
+    """
     counts = label_counts(df, label)
+    if weights == "fixed":
+        if len(counts) < 2:
+            raise ValueError(f"class weights need both labels; found only {sorted(counts)} in the training rows")
+        expr = F.lit(None).cast("double")
+        for value, w in FIXED_WEIGHTS.items():
+            expr = F.when(F.col(label) == F.lit(value), F.lit(w)).otherwise(expr)
+        return df.withColumn(weight, expr)
     if len(counts) < 2:
         raise ValueError(f"class weights need both labels; found only {sorted(counts)} in the training rows")
     n = sum(counts.values())
@@ -95,6 +111,24 @@ def random_forest(num_trees: int = 20, max_depth: int = 5, subsampling: float =
                                   maxDepth=max_depth, impurity="gini", subsamplingRate=subsampling, seed=seed)
 
 
+def assemble_features(df: DataFrame, features: tuple[str, ...] = schemas.MODEL_FEATURES,
+                      output: str = "features") -> DataFrame:
+    """The feature columns as one vector, in the order given."""
+    return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
+
+
+def fit_logistic(train: DataFrame, features: tuple[str, ...] = schemas.MODEL_FEATURES, max_iter: int = 100,
+                 reg: float = 0.1, weight_col: str | None = None):
+    """Fit assembler, category coding and logistic regression on the training rows."""
+    return feature_pipeline(features, logistic_regression(max_iter, reg, weight_col)).fit(train)
+
+
+def fit_random_forest(train: DataFrame, features: tuple[str, ...] = schemas.MODEL_FEATURES,
+                      subsampling: float = 0.382, seed: int = 42):
+    """Fit assembler, category coding and a 20-tree random forest on the training rows."""
+    return feature_pipeline(features, random_forest(subsampling=subsampling, seed=seed)).fit(train)
+
+
 def feature_pipeline(features: tuple[str, ...], classifier) -> Pipeline:
     """Assemble the features, code the small-range ones as categories, classify.
 

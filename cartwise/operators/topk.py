@@ -16,6 +16,18 @@ def board_order(count: str, keys: list[str]) -> list[Column]:
     return [F.col(count).desc()] + [F.col(k).asc_nulls_last() for k in keys]
 
 
+def with_rank(top: DataFrame, key: str | list[str], count: str = "cnt", base: int = 1,
+              rank: str = "rank") -> DataFrame:
+    """Number the rows of a cut board by count descending, key ascending (NULL last), from ``base``.
+
+    Meant for a board already cut to k rows: the numbering window has no
+    partition key, so it runs in one task over those k rows.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    number = F.row_number().over(Window.orderBy(*board_order(count, keys))) + F.lit(base - 1)
+    return top.withColumn(rank, number.cast("bigint")).select(rank, *top.columns)
+
+
 def top_k(counts: DataFrame, key: str | list[str], k: int = 100, count: str = "cnt",
           rank: str = "rank") -> DataFrame:
     """The k groups with the largest ``count``; ties by ascending key, NULL last.
@@ -23,10 +35,8 @@ def top_k(counts: DataFrame, key: str | list[str], k: int = 100, count: str = "c
     Returns ``rank`` (from 1) followed by the input columns.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order = board_order(count, keys)
-    top = counts.orderBy(*order).limit(k)
-    ranked = top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.select(rank, *[c for c in counts.columns])
+    top = counts.orderBy(*board_order(count, keys)).limit(k)
+    return with_rank(top, keys, count, 1, rank)
 
 
 def top_k_per_group(counts: DataFrame, group: str | list[str], key: str | list[str], k: int = 10,

@@ -95,3 +95,41 @@ def test_dedup_keeps_first_arrived_row(shop):
     assert kept[(1, 11, 1)] == 3
     assert kept[(3, 20, 2)] == 8
     assert len(kept) == 9
+
+
+def test_single_feature_aggregates_agree_with_pair_activity(shop):
+    from cartwise.operators import aggregates as A
+    log, *_ = shop
+    full = {(r["user_id"], r["merchant_id"]): r for r in A.pair_activity(log).collect()}
+    for fn, cols in ((A.pair_event_count, ["lognum"]),
+                     (A.pair_action_counts, ["click", "shoppingcart", "purchase", "favorite"]),
+                     (A.pair_distinct_items, ["itemNum"]), (A.pair_distinct_categories, ["catNum"]),
+                     (A.pair_active_days, ["dayNum"])):
+        for r in fn(log).collect():
+            assert all(r[c] == full[(r["user_id"], r["merchant_id"])][c] for c in cols)
+
+
+def test_action_key_and_indicators(shop):
+    from cartwise.operators import aggregates as A
+    log, *_ = shop
+    keys = {r["log_seq"]: r["action_key"] for r in A.with_action_key(log).collect()}
+    assert keys[1] == "1#10#2"
+    counts = log.groupBy("user_id", "seller_id", "action_type").count().withColumnRenamed("count", "times")
+    flagged = A.with_action_indicators(counts).where("user_id = 1 AND action_type = 1").first()
+    assert (flagged["click"], flagged["shoppingcart"], flagged["purchase"]) == (0, 2, 0)
+
+
+def test_unpack_activity_keeps_entries_as_an_array(spark):
+    from pyspark.sql import functions as F
+
+    from cartwise.functions.packed import unpack_activity
+    df = spark.createDataFrame([("10:5:3:1111:2##11:1",)], "activity_log string")
+    got = df.select(unpack_activity(F.col("activity_log")).alias("e")).first()["e"]
+    assert [tuple(x) for x in got] == [(10, 5, 3, 1111, 2), (11, None, None, None, 1)]
+
+
+def test_ranks_from_zero_on_request(shop):
+    from cartwise.operators.topk import with_rank
+    log, *_ = shop
+    board = L.top_items(log).drop("rank")
+    assert [r["rank"] for r in with_rank(board, "item_id", base=0).orderBy("rank").collect()] == [0, 1, 2, 3]

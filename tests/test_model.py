@@ -112,3 +112,9 @@ def test_scored_test_pairs_order_by_purchases(spark, data_root, features_sf01):
     one = joined.where(F.col("purchase") == 1).agg(F.avg("prob")).first()[0]
     many = joined.where(F.col("purchase") >= 2).agg(F.avg("prob")).first()[0]
     assert many > one
+
+
+def test_fixed_class_weights(spark):
+    df = spark.createDataFrame([(i, 1, 1 if i < 3 else 0) for i in range(10)], "user_id long, merchant_id long, label int")
+    got = {r["label"]: r["weight"] for r in ml.class_weights(df, weights="fixed").select("label", "weight").distinct().collect()}
+    assert got == {0: 0.2, 1: 1.0}
