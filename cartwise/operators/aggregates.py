@@ -130,11 +130,18 @@ def pair_activity(log: DataFrame) -> DataFrame:
     lognum counts the pair's rows; click, shoppingcart, purchase and favorite
     the rows of each action (0 when none); itemNum, catNum and dayNum the
     distinct item, category and day values, NULL counting as one value.
-    One aggregation computes them all (the three distinct counts share one
-    expansion of the rows), instead of one pass and one join per feature.
+
+    The log is first collapsed to one row per (pair, item, category, day)
+    with its row and action counts: repeated actions, which are common,
+    shrink before any expansion, and that shuffle's key spreads even a pair
+    logged millions of times over many tasks.  The pair step then sums the
+    counts and expands the collapsed rows once for the three distinct counts.
     """
-    return _pair_rows(log).groupBy(*PAIR_KEYS).agg(
-        lognum(), *action_counts(), distinct_items(), distinct_categories(), active_days())
+    fine = _pair_rows(log).groupBy(*PAIR_KEYS, "item_id", "cat_id", "time_stamp").agg(
+        F.count(F.lit(1)).alias("n"), *action_counts())
+    return fine.groupBy(*PAIR_KEYS).agg(
+        F.sum("n").alias("lognum"), *[F.sum(name).alias(name) for name in schemas.ACTION_COLUMNS.values()],
+        distinct_items(), distinct_categories(), active_days())
 
 
 def with_action_key(log: DataFrame, name: str = "action_key") -> DataFrame:
