@@ -155,10 +155,18 @@ def classification_metrics(df: DataFrame, prediction: str = "prediction", label:
     """
     conf = df.groupBy(F.col(label).cast("double").alias("y"), F.col(prediction).cast("double").alias("p")).agg(
         F.count(F.lit(1)).alias("cnt"))
-    actual = conf.groupBy(F.col("y").alias("c")).agg(
-        F.sum("cnt").alias("n_c"), F.coalesce(F.sum(F.when(F.col("p") == F.col("y"), F.col("cnt"))), F.lit(0)).alias("tp"))
-    predicted = conf.groupBy(F.col("p").alias("c")).agg(F.sum("cnt").alias("p_c"))
-    per_class = actual.join(predicted, "c", "left")
+    # Each confusion cell counts for its true class (rows, hits) and for its
+    # predicted class (predictions): one pass over the cells, no join.
+    cell = F.array(
+        F.struct(F.col("y").alias("c"), F.col("cnt").alias("n"),
+                 F.when(F.col("p") == F.col("y"), F.col("cnt")).otherwise(F.lit(0)).alias("hit"),
+                 F.lit(0).cast("bigint").alias("pred"), F.lit(True).alias("is_class")),
+        F.struct(F.col("p").alias("c"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("hit"),
+                 F.col("cnt").alias("pred"), F.lit(False).alias("is_class")))
+    per_class = (conf.select(F.explode(cell).alias("x")).select("x.*")
+                 .groupBy("c").agg(F.sum("n").alias("n_c"), F.sum("hit").alias("tp"), F.sum("pred").alias("p_c"),
+                                   F.max("is_class").alias("is_class"))
+                 .where(F.col("is_class")))
     precision = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("p_c").cast("double")), F.lit(0.0))
     recall = F.col("tp").cast("double") / F.col("n_c").cast("double")
     per_class = per_class.withColumns({"prec": precision, "rec": recall})
