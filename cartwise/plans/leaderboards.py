@@ -71,10 +71,31 @@ def top_items_within_day(log: DataFrame, day: int = DAY, k: int = 100) -> DataFr
 
 def top_young_merchants(log: DataFrame, info: DataFrame, day: int = DAY, k: int = 100,
                         dedup: str = "first_seen", ages: tuple[int, ...] = schemas.YOUNG_AGES) -> DataFrame:
-    """Merchants with the most non-click actions on the day from young users."""
-    young_log = events_of_users(log, young_user_ids(info, ages))
-    counts = day_counts(young_log, "seller_id", day, dedup)
-    return top_k(counts.withColumnRenamed("seller_id", "merchant_id"), "merchant_id", k)
+    """Merchants with the most non-click actions on the day from young users.
+
+    Youth is a property of the user, and the user is part of the dedup key,
+    so the log is collapsed and cut to the day first and only then matched
+    with the young users.  The match is an inner join with the distinct
+    young ids (a semi join would be pushed back below the collapse): it sees
+    a handful of first rows per user, so a young scripted account with
+    millions of logged clicks never loads one join task.
+    """
+    counts_by = ["seller_id", "user_id"]
+    if dedup == "first_seen":
+        candidates = log.where(is_engagement("action_type", "non_click"))
+        firsts = first_seen(candidates, ["user_id", "item_id", "action_type", "time_stamp", "seller_id", "log_seq"])
+        day_rows = firsts.where(F.col("time_stamp") == F.lit(day))
+        per_user = day_rows.groupBy(*counts_by).agg(F.count(F.lit(1)).alias("n"))
+    elif dedup in ("none", "within_day"):
+        rows = engaged_rows(log, day, "non_click")
+        if dedup == "within_day":
+            rows = rows.select("seller_id", "user_id", "item_id", "action_type").distinct()
+        per_user = rows.groupBy(*counts_by).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        raise ValueError(f"unknown dedup mode {dedup!r}")
+    young = per_user.join(young_user_ids(info, ages), "user_id", "inner")
+    counts = young.groupBy(F.col("seller_id").alias("merchant_id")).agg(F.sum("n").cast("bigint").alias("cnt"))
+    return top_k(counts, "merchant_id", k)
 
 
 def packed_young_counts(packed: DataFrame, day: int = DAY, day_rule: str = "per_entry",
