@@ -41,7 +41,21 @@ def attach_activity(pairs: DataFrame, activity: DataFrame, how: str = "left") ->
     return pairs.join(activity, ["user_id", "merchant_id"], how)
 
 
-def log_of_pairs(log: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Log rows whose (user_id, seller_id) is one of the pairs' keys."""
-    keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id"))
-    return log.join(keys, ["user_id", "seller_id"], "left_semi")
+# Salt buckets of the log-to-pairs join: a listed pair holding a large share
+# of the log is matched by this many tasks instead of one.
+PAIR_SALTS = 32
+
+
+def log_of_pairs(log: DataFrame, pairs: DataFrame, salts: int = PAIR_SALTS) -> DataFrame:
+    """Log rows whose (user_id, seller_id) is one of the pairs' keys.
+
+    A salted semi join: each log row carries ``log_seq mod salts`` and each
+    pair key is repeated once per salt value, so the rows of one hot pair are
+    spread over ``salts`` join partitions, and the aggregation that follows
+    shuffles on its own keys instead of inheriting one partition per pair.
+    The repeated key side is the pair list (far smaller than the log).
+    """
+    keys = (pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    salted = log.withColumn("salt", F.pmod(F.col("log_seq"), F.lit(salts)).cast("int"))
+    return salted.join(keys, ["user_id", "seller_id", "salt"], "left_semi").drop("salt")
