@@ -41,21 +41,27 @@ def attach_activity(pairs: DataFrame, activity: DataFrame, how: str = "left") ->
     return pairs.join(activity, ["user_id", "merchant_id"], how)
 
 
-# Salt buckets of the log-to-pairs join: a listed pair holding a large share
-# of the log is matched by this many tasks instead of one.
-PAIR_SALTS = 32
+# Salt buckets of semi joins from the log to a key list: a key holding a large
+# share of the log is matched by this many tasks instead of one.
+LOG_SALTS = 32
 
 
-def log_of_pairs(log: DataFrame, pairs: DataFrame, salts: int = PAIR_SALTS) -> DataFrame:
-    """Log rows whose (user_id, seller_id) is one of the pairs' keys.
+def salted_semi_join(rows: DataFrame, keys: DataFrame, on: list[str], salts: int = LOG_SALTS,
+                     salt_from: str = "log_seq") -> DataFrame:
+    """Rows whose ``on`` columns match a key of ``keys``, spread by a salt.
 
-    A salted semi join: each log row carries ``log_seq mod salts`` and each
-    pair key is repeated once per salt value, so the rows of one hot pair are
-    spread over ``salts`` join partitions, and the aggregation that follows
-    shuffles on its own keys instead of inheriting one partition per pair.
-    The repeated key side is the pair list (far smaller than the log).
+    Each row carries ``salt_from mod salts`` and each distinct key is
+    repeated once per salt value, so one hot key's rows go to ``salts`` join
+    partitions; the result is not partitioned by the key, so a following
+    aggregation shuffles on its own keys instead of inheriting one
+    partition per key.  Meant for key lists far smaller than the rows.
     """
-    keys = (pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    salted = log.withColumn("salt", F.pmod(F.col("log_seq"), F.lit(salts)).cast("int"))
-    return salted.join(keys, ["user_id", "seller_id", "salt"], "left_semi").drop("salt")
+    salted_keys = keys.select(*on).distinct().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.col(salt_from), F.lit(salts)).cast("int"))
+    return salted.join(salted_keys, [*on, "salt"], "left_semi").drop("salt")
+
+
+def log_of_pairs(log: DataFrame, pairs: DataFrame, salts: int = LOG_SALTS) -> DataFrame:
+    """Log rows whose (user_id, seller_id) is one of the pairs' keys (salted semi join)."""
+    keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id"))
+    return salted_semi_join(log, keys, ["user_id", "seller_id"], salts)

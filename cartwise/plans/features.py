@@ -10,7 +10,6 @@ without another shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.operators.aggregates import pair_activity

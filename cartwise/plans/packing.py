@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
-from cartwise.functions.columns import int_from_text, is_engagement, is_young
+from cartwise.functions.columns import int_from_text, is_engagement
 from cartwise.functions.packed import ENTRY_FIELDS, entries, entry_action_char, entry_fields
-from cartwise.operators.joins import events_of_users, young_user_ids
+from cartwise.operators.joins import salted_semi_join, young_user_ids
 from cartwise.plans.leaderboards import packed_young_counts
 from cartwise.sources.tables import read_table
 
@@ -66,8 +66,9 @@ def pack_user_log(log: DataFrame, info: DataFrame, train: DataFrame, test: DataF
     tasks, then the partial strings per pair, so no single task concatenates
     a hot pair's full history from its individual rows.
     """
-    listed_users = train.select("user_id").unionByName(test.select("user_id")).distinct()
-    rows = events_of_users(log.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull()), listed_users)
+    listed_users = train.select("user_id").unionByName(test.select("user_id"))
+    rows = salted_semi_join(log.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull()),
+                            listed_users, ["user_id"], salts=16)
     partial = (rows.withColumn("salt", F.pmod(F.col("log_seq"), F.lit(PACK_SALT)))
                .groupBy("user_id", "seller_id", "salt")
                .agg(F.concat_ws("#", F.collect_list(log_entry())).alias("part")))
@@ -103,12 +104,18 @@ def write_packed_parts(packed: DataFrame, train: DataFrame, out_dir: str) -> Non
 
 
 def packed_flat_reconciliation(packed: DataFrame, log: DataFrame, info: DataFrame, day: int = DAY) -> DataFrame:
-    """Per merchant, young day engagement counted from the packed log against the flat log."""
+    """Per merchant, young day engagement counted from the packed log against the flat log.
+
+    The flat side is reduced to counts per (user, merchant) before it meets
+    the young users and the packed pairs; both are inner joins with distinct
+    keys, which keep the reduction below them.
+    """
     packed_cnt = packed_young_counts(packed, day, "per_entry").withColumnRenamed("cnt", "packed_cnt")
     pairs = packed.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
     rows = log.where((F.col("time_stamp") == F.lit(day)) & is_engagement("action_type"))
-    rows = events_of_users(rows, young_user_ids(info)).join(pairs, ["user_id", "seller_id"], "left_semi")
-    flat_cnt = rows.groupBy(F.col("seller_id").alias("merchant_id")).agg(F.count(F.lit(1)).alias("flat_cnt"))
+    per_pair = rows.groupBy("user_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
+    matched = per_pair.join(young_user_ids(info), "user_id", "inner").join(pairs, ["user_id", "seller_id"], "inner")
+    flat_cnt = matched.groupBy(F.col("seller_id").alias("merchant_id")).agg(F.sum("n").alias("flat_cnt"))
     joined = packed_cnt.join(flat_cnt, "merchant_id", "full_outer")
     out = joined.select("merchant_id",
                         F.coalesce(F.col("packed_cnt"), F.lit(0)).cast("bigint").alias("packed_cnt"),
