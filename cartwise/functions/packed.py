@@ -53,7 +53,7 @@ def counts_per_entry(day: int) -> callable:
 
 
 def counts_as_coded(day: int, row_day: Column) -> callable:
-    """Entry predicate of the original MapReduce job.
+    """Entry predicate of the as-coded packed report.
 
     Purchases and favourites count on every day; an add-to-cart counts only
     when the row's field before the list (its label column) equals the day.

@@ -103,7 +103,7 @@ def packed_young_counts(packed: DataFrame, day: int = DAY, day_rule: str = "per_
     """Per merchant, qualifying entries of young users' packed rows (sum > 0 only).
 
     ``per_entry`` counts engagement entries whose own day is ``day``;
-    ``as_coded`` is the original job's rule: purchases and favourites on any
+    ``as_coded`` is the as-coded rule of the packed report: purchases and favourites on any
     day, carts only when the row's label field equals ``day``.
     """
     if day_rule == "per_entry":
@@ -125,7 +125,7 @@ def top_young_merchants_packed(packed: DataFrame, day: int = DAY, k: int = 100,
 
 
 def top_young_merchants_packed_as_coded(packed: DataFrame, day: int = DAY, k: int = 100) -> DataFrame:
-    """The packed merchant board under the original job's counting rule."""
+    """The packed merchant board under the as-coded counting rule (purchases and favourites on any day)."""
     return top_young_merchants_packed(packed, day, k, day_rule="as_coded")
 
 

@@ -1,4 +1,4 @@
--- Merchants by young users' packed entries under the original rule: purchases and favourites
+-- Merchants by young users' packed entries under the as-coded rule: purchases and favourites
 -- on any day, carts when the row's label field equals 1111.
 WITH entries AS (
   SELECT p.merchant_id, p.label, e.entry

@@ -1,4 +1,4 @@
-"""A hand-sized shop: six profiles, twelve log rows, seven labelled pairs.
+"""A hand-sized shop made up for the tests: six profiles, twelve log rows, seven labelled pairs.
 
 Users 1, 2 and 6 are young; 4 has both unknown codes; 5 has blank codes; 6
 has no activity.  Log rows are in arrival order (log_seq 1..12): row 1 hides

@@ -48,7 +48,7 @@ def test_packed_boards_from_the_packed_shop(shop):
     log, info, train, test = shop
     packed = P.pack_user_log(log, info, train, test)
     assert board(L.top_young_merchants_packed(packed), "merchant_id") == [(100, 4), (200, 1)]
-    # The original rule: purchases and favourites on any day; carts never,
+    # The as-coded rule: purchases and favourites on any day; carts never,
     # since no row's label field is 1111.
     assert board(L.top_young_merchants_packed_as_coded(packed), "merchant_id") == [(100, 3), (200, 2)]
 
