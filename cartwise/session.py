@@ -44,8 +44,6 @@ def build_session(master: str = "local[*]", app_name: str = "cartwise",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
