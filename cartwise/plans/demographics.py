@@ -42,14 +42,17 @@ def buyer_distribution(log: DataFrame, info: DataFrame, by: str | list[str], day
 
 
 def buyer_gender_distribution(log: DataFrame, info: DataFrame, day: int = DAY) -> DataFrame:
+    """Gender breakdown of the profile rows of the day's buyers."""
     return buyer_distribution(log, info, "gender", day)
 
 
 def buyer_age_distribution(log: DataFrame, info: DataFrame, day: int = DAY) -> DataFrame:
+    """Age breakdown of the profile rows of the day's buyers."""
     return buyer_distribution(log, info, "age_range", day)
 
 
 def buyer_age_gender_crosstab(log: DataFrame, info: DataFrame, day: int = DAY) -> DataFrame:
+    """Age bucket by gender for the profile rows of the day's buyers."""
     return buyer_distribution(log, info, ["age_range", "gender"], day)
 
 

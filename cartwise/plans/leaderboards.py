@@ -136,10 +136,12 @@ def top_on_day(log: DataFrame, key: str, day: int = DAY, k: int = 100) -> DataFr
 
 
 def top_brands_on_day(log: DataFrame, day: int = DAY, k: int = 100) -> DataFrame:
+    """Brands with the most cart, purchase and favourite rows on the day."""
     return top_on_day(log, "brand_id", day, k)
 
 
 def top_categories_on_day(log: DataFrame, day: int = DAY, k: int = 100) -> DataFrame:
+    """Categories with the most cart, purchase and favourite rows on the day."""
     return top_on_day(log, "cat_id", day, k)
 
 
