@@ -24,7 +24,7 @@ from cartwise.operators.aggregates import count_by, first_seen
 from cartwise.operators.joins import events_of_users, young_user_ids
 from cartwise.operators.topk import top_k, top_k_per_group
 from cartwise.session import materialize
-from cartwise.sources.tables import read_table
+from cartwise.sources.tables import read_input, read_table
 
 DAY = schemas.DOUBLE_ELEVEN
 
@@ -255,11 +255,11 @@ def write_report(report: DataFrame, out_dir: str) -> None:
 
 
 def leaderboards_report(spark: SparkSession, log_path: str, info_path: str, packed_paths: list[str],
-                        out_dir: str, day: int = DAY, k: int = 100) -> DataFrame:
-    """Run the four boards from raw inputs and write them to one output folder."""
-    log = spark.read.schema(schemas.USER_LOG).parquet(log_path)
-    info = spark.read.schema(schemas.USER_INFO).parquet(info_path)
-    packed = spark.read.schema(schemas.PACKED_LOG).parquet(*packed_paths)
+                        out_dir: str, day: int = DAY, k: int = 100, file_format: str = "parquet") -> DataFrame:
+    """Run the four boards from raw inputs (Parquet or CSV) and write them to one output folder."""
+    log = read_input(spark, log_path, "user_log", file_format)
+    info = read_input(spark, info_path, "user_info", file_format)
+    packed = read_input(spark, packed_paths, "packed_log", file_format)
     report = report_boards(log, info, packed, day, k)
     write_report(report, out_dir)
     return spark.read.text(out_dir)

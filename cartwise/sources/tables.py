@@ -29,3 +29,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> tuple[DataFrame, ...]:
     """Read several shop tables at once, in the order named."""
     return tuple(read_table(spark, tables_dir, name) for name in names)
+
+
+def read_input(spark: SparkSession, paths: str | list[str], name: str, file_format: str = "parquet") -> DataFrame:
+    """Read table ``name`` from Parquet or from comma-separated text with a header.
+
+    Both use the table's declared schema; text input drops header lines
+    (also repeated ones) and turns malformed fields into NULL.
+    """
+    schema = schemas.TABLES[name]
+    if file_format == "parquet":
+        return spark.read.schema(schema).parquet(*([paths] if isinstance(paths, str) else paths))
+    if file_format == "csv":
+        from cartwise.sources.text import read_csv_typed, read_packed_union
+        if name == "packed_log":
+            return read_packed_union(spark, *([paths] if isinstance(paths, str) else paths))
+        return read_csv_typed(spark, paths, schema)
+    raise ValueError(f"unknown file format {file_format!r}")

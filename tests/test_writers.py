@@ -85,3 +85,20 @@ def test_scored_pairs_export_and_saved_model(spark, data_root, tmp_path):
     direct = M.score_pairs(run, rows).where(F.col("prob").isNotNull()).orderBy("user_id", "merchant_id", "prob")
     reloaded = scored.where(F.col("prob").isNotNull()).orderBy("user_id", "merchant_id", "prob")
     assert [round(r["prob"], 9) for r in direct.collect()] == [round(r["prob"], 9) for r in reloaded.collect()]
+
+
+def test_report_from_csv_exports(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    paths = {}
+    for name in ("user_log", "user_info", "packed_log"):
+        out = str(tmp_path / f"{name}_csv")
+        read_table(spark, folder, name).write.option("header", True).csv(out)
+        paths[name] = out
+    report = str(tmp_path / "report")
+    L.leaderboards_report(spark, paths["user_log"], paths["user_info"], [paths["packed_log"]], report,
+                          file_format="csv")
+    from_parquet = str(tmp_path / "report_parquet")
+    L.leaderboards_report(spark, table_path(folder, "user_log"), table_path(folder, "user_info"),
+                          [table_path(folder, "packed_log")], from_parquet)
+    for board in ("top_items", "top_items_dedup", "top_young_merchants", "top_young_merchants_packed"):
+        assert lines_in(os.path.join(report, f"board={board}")) == lines_in(os.path.join(from_parquet, f"board={board}"))
