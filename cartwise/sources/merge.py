@@ -12,6 +12,7 @@ overlap it: consecutive batches touch a few files, not the whole table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +33,13 @@ class KeyedLogTable:
     def ledger(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_dir)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def rows(self) -> DataFrame:
         try:
             return self.spark.read.schema(schemas.USER_LOG).parquet(self.table_dir)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], schemas.USER_LOG)
 
     def merged(self, batch_id: str) -> bool:
