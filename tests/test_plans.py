@@ -35,3 +35,25 @@ def test_scan_is_pruned_and_filtered(spark, data_root):
 def test_pair_features_scan_the_log_once(spark, data_root):
     plan = plan_text(pair_activity_job(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("FileScan parquet") == 1
+
+
+def executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, data_root):
+    plan = plan_text(job("top_items_per_merchant")(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_pair_features_join_on_a_salt(spark, data_root):
+    plan = plan_text(job("training_features")(spark, os.path.join(data_root, "sf0.001")))
+    assert "salt" in plan and "LeftSemi" in plan
+
+
+def test_young_users_meet_the_collapsed_log(spark, data_root):
+    plan = executed_plan(job("top_young_merchants")(spark, os.path.join(data_root, "sf0.001")))
+    join_at = plan.index(", Inner,")
+    # The first-seen collapse (min_by) sits below the join with the young users.
+    assert "min_by" in plan[join_at:]
