@@ -189,3 +189,25 @@ def cart_abandonment_by_item_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def buyer_merchant_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buyer_merchant_spread(_log(spark, tables_dir))
+
+
+def repeat_rate_by_buyer_spread(log: DataFrame, pairs: DataFrame, day: int = DAY) -> DataFrame:
+    """Share of labelled pairs that became repeat buyers, by how many merchants the user bought from on the day.
+
+    Users without a purchase on the day fall in ``merchants = 0``.  Pairs
+    count once (exact repeats of a labelled row collapse).  The log is
+    reduced to one row per buyer before it meets the pairs.
+    """
+    spread = (log.where((F.col("time_stamp") == F.lit(day)) & (F.col("action_type") == schemas.PURCHASE)
+                        & F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
+              .groupBy("user_id").agg(F.count_distinct("seller_id").alias("merchants")))
+    distinct = pairs.select("user_id", "merchant_id", "label").distinct()
+    joined = distinct.join(spread, "user_id", "left").withColumn(
+        "merchants", F.coalesce(F.col("merchants"), F.lit(0)).cast("bigint"))
+    out = joined.groupBy("merchants").agg(F.count(F.lit(1)).alias("pairs"),
+                                          F.count_if(F.col("label") == 1).alias("repeaters"))
+    return out.withColumn("repeat_rate", safe_ratio("repeaters", "pairs"))
+
+
+def repeat_rate_by_buyer_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_rate_by_buyer_spread(_log(spark, tables_dir), read_table(spark, tables_dir, "train_pairs"))
