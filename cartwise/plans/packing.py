@@ -14,6 +14,7 @@ from cartwise.functions.columns import int_from_text, is_engagement
 from cartwise.functions.packed import ENTRY_FIELDS, entries, entry_action_char, entry_fields
 from cartwise.operators.joins import salted_semi_join, young_user_ids
 from cartwise.plans.leaderboards import packed_young_counts
+from cartwise.session import materialize
 from cartwise.sources.tables import read_table
 
 DAY = schemas.DOUBLE_ELEVEN
@@ -91,13 +92,16 @@ def write_packed_parts(packed: DataFrame, train: DataFrame, out_dir: str) -> Non
     """Write the packed log as a train part and a test part, CSV with a header each.
 
     Rows of labelled pairs, and other pairs of users with labelled pairs, go
-    to ``train``; the rest (pairs to score and their users' other pairs) to ``test``.
+    to ``out_dir/train``; the rest (pairs to score and their users' other
+    pairs) to ``out_dir/test``.  The packed rows are materialized once and
+    both parts are written from them, so the packing runs once.
     """
     train_users = train.select("user_id", F.lit(True).alias("train_user")).distinct()
     parted = packed.join(train_users, "user_id", "left").withColumn(
         "part", F.when(F.col("label").isin(0, 1) | (F.col("label").eqNullSafe(-1) & F.col("train_user")),
                        F.lit("train")).otherwise(F.lit("test")))
     cols = ["user_id", "age_range", "gender", "merchant_id", "label", "activity_log"]
+    parted = materialize(parted.select(*cols, "part"))
     for part in ("train", "test"):
         (parted.where(F.col("part") == part).select(*cols)
          .write.mode("overwrite").option("header", True).csv(f"{out_dir}/{part}"))
