@@ -87,3 +87,61 @@ def test_hot_user_item_and_pair(spark):
     feats = {(r["user_id"], r["merchant_id"]): r for r in training_features(pairs, info, log).collect()}
     assert feats[(7, 900)]["lognum"] == 3000 + sum(1 for r in rows[3000:] if r[1] == 7 and r[4] == 900)
     assert feats[(7, 900)]["dayNum"] == 2
+
+
+def test_valid_days_follow_the_calendar(spark):
+    import datetime
+
+    from cartwise.functions.columns import day_number, is_valid_day
+
+    codes = list(range(0, 1300)) + [9999, None]
+    df = spark.createDataFrame([(c,) for c in codes], "time_stamp int")
+    got = {r[0]: (r[1], r[2]) for r in df.select("time_stamp", is_valid_day(), day_number()).collect()}
+
+    def real(code):
+        if code is None or not 511 <= code <= 1112:
+            return False
+        try:
+            datetime.date(2001, code // 100, code % 100)
+            return True
+        except ValueError:
+            return False
+
+    for code in codes:
+        valid, number = got[code]
+        assert valid == real(code), code
+        if valid:
+            assert number == datetime.date(2001, code // 100, code % 100).timetuple().tm_yday - 1
+        else:
+            assert number is None
+    assert df.where(~is_valid_day()).count() == sum(1 for c in codes if not real(c))
+
+
+purchase_rows = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 2),
+                                   st.sampled_from([None, 0, 229, 1105, 1110, 1111, 1111, 1112, 1131, 9999]),
+                                   st.sampled_from([2, 2, 1])), max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=purchase_rows)
+def test_first_time_buyers_match_brute_force(spark, rows):
+    from cartwise.plans.activity import first_time_buyers
+
+    # Made-up purchase rows: (user, merchant, day, action).
+    data = [(i + 1, u, 10, 1, m, 1, d, a) for i, (u, m, d, a) in enumerate(rows)]
+    log = spark.createDataFrame(data, schemas.USER_LOG)
+    valid_earlier = {1105, 1110}
+    expected = {}
+    for seq, u, _, _, m, _, d, a in data:
+        if a != 2:
+            continue
+        key = (u, m)
+        cur = expected.setdefault(key, [0, None, False])
+        if d == 1111:
+            cur[0] += 1
+            cur[1] = seq if cur[1] is None else min(cur[1], seq)
+        elif d in valid_earlier:
+            cur[2] = True
+    want = sorted((u, m, n, s) for (u, m), (n, s, early) in expected.items() if n > 0 and not early)
+    got = sorted(tuple(r) for r in first_time_buyers(log).collect())
+    assert got == want
