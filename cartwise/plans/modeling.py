@@ -1,16 +1,17 @@
 """The repeat-buyer model: will a new buyer of a merchant buy there again?
 
 Training rows are the cleaned ``training_features``; they are split 80/20 by
-a seeded hash of the pair key, the train side is persisted for the
-iterative fit and released afterwards, and holdout quality is reported as
-exact AUC, accuracy and weighted F1, each under its own name.
+a seeded hash of the pair key and materialized once (checkpointed to the
+shared folder when one is set), so the iterative fit, the holdout
+predictions and every metric read them without re-deriving the features
+from the log.  Holdout quality is reported as exact AUC, accuracy and
+weighted F1, each under its own name.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,10 @@ def train_repeat_buyer_model(features_df: DataFrame, feature_cols: tuple[str, ..
                              classifier: str = "logistic", weighted: bool = False, reg_param: float = 0.1,
                              elastic_net: float = 0.0, seed: int = SEED, fraction: float = FRACTION) -> ModelRun:
     """Fit on the train side of the split and predict the holdout side."""
-    split = ml.split_train_holdout(features_df, fraction, seed)
+    # The fit, the holdout predictions and each metric all read the split
+    # rows: materialize them once instead of re-deriving the features from
+    # the log for every job.
+    split = materialize(ml.split_train_holdout(features_df, fraction, seed))
     train = split.where(F.col("split") == "train").drop("split")
     holdout = split.where(F.col("split") == "holdout").drop("split")
     weight_col = None
@@ -61,13 +65,9 @@ def train_repeat_buyer_model(features_df: DataFrame, feature_cols: tuple[str, ..
         estimator = ml.random_forest(seed=seed)
     else:
         raise ValueError(f"unknown classifier {classifier!r}")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if train.select("label").distinct().limit(2).count() < 2:
-            raise ValueError("the training side holds a single label; the classifier needs both")
-        model = ml.feature_pipeline(feature_cols, estimator).fit(train)
-    finally:
-        train.unpersist()
+    if train.select("label").distinct().limit(2).count() < 2:
+        raise ValueError("the training side holds a single label; the classifier needs both")
+    model = ml.feature_pipeline(feature_cols, estimator).fit(train)
     scored = model.transform(holdout)
     predictions = scored.select(
         "user_id", "merchant_id", F.col("label").cast("int").alias("label"),
