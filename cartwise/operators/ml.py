@@ -133,9 +133,11 @@ def feature_pipeline(features: tuple[str, ...], classifier) -> Pipeline:
     """Assemble the features, code the small-range ones as categories, classify.
 
     A value not seen in training is kept as an extra category instead of
-    failing the scoring job.
+    failing the scoring job, and a missing value is carried as NaN (training
+    rows have none), so scoring can pass every row through the model once
+    and blank the rows with a missing feature afterwards.
     """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=MAX_CATEGORIES,
                             handleInvalid="keep")
     return Pipeline(stages=[assembler, indexer, classifier])

@@ -89,17 +89,19 @@ def load_model(path: str, features: tuple[str, ...] = schemas.MODEL_FEATURES) ->
 
 def score_pairs(run: ModelRun, rows: DataFrame) -> DataFrame:
     """Fill ``prob`` for scoring rows: the model's probability of label 1 where
-    every model feature is present, NULL where one is missing."""
+    every model feature is present, NULL where one is missing.
+
+    Every row goes through the model once (a missing feature travels as NaN)
+    and the probability is then blanked where a feature is missing, so the
+    scoring rows are derived from the log a single time.
+    """
     cleaned = unknown_to_null(rows)
     present = F.lit(True)
     for c in run.features:
         present = present & F.col(c).isNotNull()
-    complete = cleaned.where(present)
-    incomplete = cleaned.where(~present)
-    scored = run.model.transform(complete).select("user_id", "merchant_id",
-                                                  ml.positive_score(complete).alias("prob"))
-    missing = incomplete.select("user_id", "merchant_id", F.lit(None).cast("double").alias("prob"))
-    return scored.unionByName(missing)
+    scored = run.model.transform(cleaned.withColumn("_present", present))
+    return scored.select("user_id", "merchant_id",
+                         F.when(F.col("_present"), ml.positive_score(scored)).cast("double").alias("prob"))
 
 
 def tune_repeat_buyer_model(features_df: DataFrame, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0),

@@ -108,6 +108,11 @@ def test_scored_test_pairs_order_by_purchases(spark, data_root, features_sf01):
     rows = scoring_features(pairs, info, log)
     scored = M.score_pairs(run, rows)
     assert scored.count() == rows.count()
+    from cartwise.operators.filters import unknown_to_null
+    cleaned = unknown_to_null(rows)
+    missing = cleaned.where(" OR ".join(f"{c} IS NULL" for c in run.features)).count()
+    assert scored.where(F.col("prob").isNull()).count() == missing
+    assert scored.where((F.col("prob") < 0) | (F.col("prob") > 1) | F.isnan("prob")).count() == 0
     joined = scored.join(rows.select("user_id", "merchant_id", "purchase").distinct(), ["user_id", "merchant_id"])
     one = joined.where(F.col("purchase") == 1).agg(F.avg("prob")).first()[0]
     many = joined.where(F.col("purchase") >= 2).agg(F.avg("prob")).first()[0]
