@@ -66,11 +66,6 @@ def read_csv_typed(spark: SparkSession, paths: str | list[str], schema: T.Struct
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_user_log_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The action log from CSV, typed as the Parquet table."""
-    return read_csv_typed(spark, paths, schemas.USER_LOG)
-
-
 def read_packed_union(spark: SparkSession, *paths: str) -> DataFrame:
     """The packed train and test files read as one input, each with its header.
 
