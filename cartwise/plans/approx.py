@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.functions.columns import is_engagement
-from cartwise.operators.aggregates import pair_activity
+from cartwise.operators.aggregates import pair_event_count
 from cartwise.operators.sketches import approx_distinct_by, approx_quantiles_by
 from cartwise.sources.tables import read_table
 
@@ -44,8 +44,12 @@ def approx_top_items(log: DataFrame, day: int = DAY, share: float = 0.01) -> Dat
 
 
 def approx_lognum_quantiles(log: DataFrame) -> DataFrame:
-    """Per merchant, approximate median and 90th percentile of its pairs' log sizes."""
-    return approx_quantiles_by(pair_activity(log), "merchant_id", "lognum", {"p50": 0.5, "p90": 0.9})
+    """Per merchant, approximate median and 90th percentile of its pairs' log sizes.
+
+    Only the pairs' row counts are needed, so they come from a single
+    partial-then-final count per pair, not from the full pair features.
+    """
+    return approx_quantiles_by(pair_event_count(log), "merchant_id", "lognum", {"p50": 0.5, "p90": 0.9})
 
 
 # Jobs over a folder of tables --------------------------------------------------------------
