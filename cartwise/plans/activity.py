@@ -211,3 +211,26 @@ def repeat_rate_by_buyer_spread(log: DataFrame, pairs: DataFrame, day: int = DAY
 
 def repeat_rate_by_buyer_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_rate_by_buyer_spread(_log(spark, tables_dir), read_table(spark, tables_dir, "train_pairs"))
+
+
+def repeat_rate_by_prior_activity(log: DataFrame, pairs: DataFrame, day: int = DAY) -> DataFrame:
+    """Share of labelled pairs that became repeat buyers, by how many valid days before the day the
+    user was active with the merchant (any action; 0 when never).
+
+    Pairs count once (exact repeats of a labelled row collapse).  The log is
+    reduced to one row per (user, merchant) before it meets the pairs.
+    """
+    prior = (log.where(is_valid_day("time_stamp") & (F.col("time_stamp") < F.lit(day))
+                       & F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
+             .groupBy("user_id", F.col("seller_id").alias("merchant_id"))
+             .agg(F.count_distinct("time_stamp").alias("prior_days")))
+    distinct = pairs.select("user_id", "merchant_id", "label").distinct()
+    joined = distinct.join(prior, ["user_id", "merchant_id"], "left").withColumn(
+        "prior_days", F.coalesce(F.col("prior_days"), F.lit(0)).cast("bigint"))
+    out = joined.groupBy("prior_days").agg(F.count(F.lit(1)).alias("pairs"),
+                                           F.count_if(F.col("label") == 1).alias("repeaters"))
+    return out.withColumn("repeat_rate", safe_ratio("repeaters", "pairs"))
+
+
+def repeat_rate_by_prior_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_rate_by_prior_activity(_log(spark, tables_dir), read_table(spark, tables_dir, "train_pairs"))
