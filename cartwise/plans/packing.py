@@ -30,7 +30,9 @@ def unpack_packed_log(packed: DataFrame) -> DataFrame:
         int_from_text(F.col("age_range")).alias("age_range"),
         int_from_text(F.col("gender")).alias("gender"),
         F.posexplode(entries("activity_log")).alias("pos", "entry"))
-    fields = entry_fields(F.col("entry"))
+    # Split each entry once; every field below reads the same array.
+    exploded = exploded.withColumn("fields", entry_fields(F.col("entry")))
+    fields = F.col("fields")
     complete = F.size(fields) == F.lit(ENTRY_FIELDS)
 
     def field(i: int, type_name: str):
