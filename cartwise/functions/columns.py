@@ -21,16 +21,24 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_valid_day(c: str | Column = "time_stamp") -> Column:
-    """True when the code is a real MMDD day from 0511 to 1112; NULL is false."""
+def valid_day_filter(c: str | Column = "time_stamp") -> Column:
+    """Filter form of the valid-day test: NULL for a NULL code (which a filter drops).
+
+    Its leading range test on the code is a plain comparison that Spark
+    pushes into the scan, so on a day-partitioned table it prunes folders.
+    """
     code = col_of(c)
     month = F.floor(code / 100)
     dom = code % 100
     last = F.lit(0)
     for m, days in DAYS_IN_MONTH.items():
         last = F.when(month == m, F.lit(days)).otherwise(last)
-    valid = code.between(schemas.SEASON_START, schemas.SEASON_END) & (dom >= 1) & (dom <= last)
-    return F.coalesce(valid, F.lit(False))
+    return (code >= schemas.SEASON_START) & (code <= schemas.SEASON_END) & (dom >= 1) & (dom <= last)
+
+
+def is_valid_day(c: str | Column = "time_stamp") -> Column:
+    """True when the code is a real MMDD day from 0511 to 1112; NULL is false."""
+    return F.coalesce(valid_day_filter(c), F.lit(False))
 
 
 def day_number(c: str | Column = "time_stamp") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
-from cartwise.functions.columns import action_count, is_engagement, is_valid_day, safe_ratio
+from cartwise.functions.columns import action_count, is_engagement, is_valid_day, safe_ratio, valid_day_filter
 from cartwise.operators.joins import young_user_ids
 from cartwise.operators.topk import top_k
 from cartwise.sources.tables import read_table
@@ -82,7 +82,7 @@ def merchant_buyers_on_day(log: DataFrame, day: int = DAY) -> DataFrame:
 
 def double11_lift(log: DataFrame, day: int = DAY) -> DataFrame:
     """Per merchant, engagement on the day against its mean on its other active days."""
-    rows = log.where(is_engagement("action_type") & F.col("seller_id").isNotNull() & is_valid_day("time_stamp"))
+    rows = log.where(is_engagement("action_type") & F.col("seller_id").isNotNull() & valid_day_filter("time_stamp"))
     per_day = rows.groupBy("seller_id", "time_stamp").agg(F.count(F.lit(1)).alias("n"))
     is_day = F.col("time_stamp") == F.lit(day)
     out = per_day.groupBy(F.col("seller_id").alias("merchant_id")).agg(
@@ -220,7 +220,7 @@ def repeat_rate_by_prior_activity(log: DataFrame, pairs: DataFrame, day: int = D
     Pairs count once (exact repeats of a labelled row collapse).  The log is
     reduced to one row per (user, merchant) before it meets the pairs.
     """
-    prior = (log.where(is_valid_day("time_stamp") & (F.col("time_stamp") < F.lit(day))
+    prior = (log.where(valid_day_filter("time_stamp") & (F.col("time_stamp") < F.lit(day))
                        & F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
              .groupBy("user_id", F.col("seller_id").alias("merchant_id"))
              .agg(F.count_distinct("time_stamp").alias("prior_days")))
