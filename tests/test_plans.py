@@ -57,3 +57,8 @@ def test_young_users_meet_the_collapsed_log(spark, data_root):
     join_at = plan.index(", Inner,")
     # The first-seen collapse (min_by) sits below the join with the young users.
     assert "min_by" in plan[join_at:]
+
+
+def test_valid_day_range_reaches_the_scan(spark, data_root):
+    plan = plan_text(job("double11_lift")(spark, os.path.join(data_root, "sf0.001")))
+    assert "GreaterThanOrEqual(time_stamp,511)" in plan and "LessThanOrEqual(time_stamp,1112)" in plan
