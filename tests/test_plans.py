@@ -59,6 +59,11 @@ def test_young_users_meet_the_collapsed_log(spark, data_root):
     assert "min_by" in plan[join_at:]
 
 
+def formatted_plan(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def test_valid_day_range_reaches_the_scan(spark, data_root):
-    plan = plan_text(job("double11_lift")(spark, os.path.join(data_root, "sf0.001")))
+    plan = formatted_plan(job("double11_lift")(spark, os.path.join(data_root, "sf0.001")))
     assert "GreaterThanOrEqual(time_stamp,511)" in plan and "LessThanOrEqual(time_stamp,1112)" in plan
