@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import language_id
+from cartwise.llm import language_id, near_duplicates
 from cartwise.sources.tables import table_path
 
 
@@ -24,3 +24,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     network = language_id.train_language_network(docs.where(~held_out))
     found = language_id.predict_language(docs, network)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class of every document; ``is_first`` marks the one document that stands for its class."""
+    found = near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+    return found.withColumn("is_first", F.col("doc_id") == F.col("class_id"))
