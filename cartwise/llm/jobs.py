@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import language_id, near_duplicates
+from cartwise.llm import decontamination, language_id, mixing, near_duplicates, sharding
 from cartwise.sources.tables import table_path
 
 
@@ -30,3 +30,19 @@ def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document; ``is_first`` marks the one document that stands for its class."""
     found = near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
     return found.withColumn("is_first", F.col("doc_id") == F.col("class_id"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, also with changed numbers, names or units."""
+    return decontamination.find_benchmark_items(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents mixed so that small sources weigh more, in random order."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents cut into shards of at most 16 MiB of text."""
+    return sharding.assign_shards(_table(spark, tables_dir, "documents"))

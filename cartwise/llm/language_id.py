@@ -243,3 +243,19 @@ def predict_language(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_i
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(label, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def with_known_language(docs: DataFrame, network: ByteNetwork, text_col: str = "text", min_score: float = 0.3) -> DataFrame:
+    """The documents whose language the network recognises, with all their columns.
+
+    Undetermined texts go, and so do those whose best language scores less than ``min_score``.
+    """
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = WordLabels(network)
+        for batch in batches:
+            names, scores = _label_texts(batch.column(at).to_pylist(), labels)
+            yield batch.filter(pa.array([n != UNDETERMINED and s >= min_score for n, s in zip(names, scores)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

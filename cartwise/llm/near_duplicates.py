@@ -269,3 +269,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     keyed = rows.select("id", F.when(~blank, F.col("node")).alias("node"))
     return keyed.join(classes, "node", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.col("node").alias("text_hash"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            similarity: float = SIMILARITY) -> DataFrame:
+    """The documents with one of each class, the one with the smallest id, and all their columns.
+
+    Of repeated rows one stays.  Null and blank texts duplicate nothing and all stay.
+    """
+    found = written(near_duplicate_classes(docs, id_col, text_col, similarity)
+                    .toDF("_id", "_class", "_node").where("_node is not null"), "classes")
+    copies = found.groupBy("_id", "_node").agg(F.first("_class").alias("_class"), F.count(F.lit(1)).alias("n"))
+    marks = copies.where("n > 1 or not _id <=> _class").select("_id", "_node", F.expr("_id <=> _class").alias("_repeated"))
+    marks = small_or_shuffled(written(marks, "surplus-copies"))
+    same = docs[id_col].eqNullSafe(marks["_id"]) & (F.unhex(F.md5(docs[text_col].cast("string"))) == marks["_node"])
+    marked = docs.join(marks, same, "left")
+    single = marked.where("_repeated is null").select(*[docs[c] for c in docs.columns])
+    repeated = marked.where("_repeated").select(*[docs[c] for c in docs.columns]).dropDuplicates([id_col, text_col])
+    return single.unionByName(repeated)
