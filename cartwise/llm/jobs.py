@@ -6,10 +6,14 @@ tables, and applies one operator to the whole of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import decontamination, language_id, mixing, near_duplicates, sharding
+from cartwise.llm import (chat_trees, decontamination, language_id, mixing, near_duplicates, quality, repeated_passages,
+                          sharding, token_codes, vector_search)
+from cartwise.llm.frames import work_folder
 from cartwise.sources.tables import table_path
 
 
@@ -46,3 +50,47 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents cut into shards of at most 16 MiB of text."""
     return sharding.assign_shards(_table(spark, tables_dir, "documents"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a good one is labelled of high quality and not toxic.
+
+    The host is the document's source and the path its language section.
+    """
+    labels = _table(spark, tables_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+    return quality.document_quality(_table(spark, tables_dir, "documents"), labels, F.col("source"), F.col("lang"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size, place and checksum of every document's token ids, read back from the written files.
+
+    ``tokenizer_dir`` holds word_bpe_49k.json and defaults to $TOKENIZER_DIR.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = f"{work_folder(spark, 'token-files')}/ids"
+    token_codes.write_token_files(_table(spark, tables_dir, "documents"), tokenizer, path, end_id=2)
+    found = token_codes.read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return vector_search.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What each conversation of ``turns`` holds after formatting, read back from the written text."""
+    messages = chat_trees.as_reply_chains(turns)
+    path = f"{work_folder(turns.sparkSession, 'conversations')}/text"
+    chat_trees.format_paths(chat_trees.best_paths(messages), messages).write.parquet(path)
+    found = chat_trees.conversation_digests(turns.sparkSession.read.parquet(path))
+    return found.withColumnRenamed("tree", "conv_id").drop("path")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
