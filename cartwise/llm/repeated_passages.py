@@ -6,7 +6,7 @@ its 12-byte grams, so equal strings meet, and neighbours that share the gram tra
 as one stretch of text.  In a bucket, strings get names as in a difference-cover
 suffix sort: names of triples, of triples of those names, and again, until two
 overlapping names cover 50 bytes.  Sorting the names puts equal strings side by
-side, and the first of a group tells the earliest document.
+side, and each group tells its earliest document.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 LENGTH, GRAM = 50, 12
 # Text that a bucket receives on average; stretches overlap, so it is 3.5 times the text dealt.
-BUCKET_BYTES = 8 << 20
-CHUNK_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _HITS = [("id", pa.int64()), ("key", pa.int32()), ("start", pa.int64()), ("stop", pa.int64())]
@@ -33,11 +33,16 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _smallest_grams(raw: bytes) -> np.ndarray:
+def _smallest_grams(raw: bytes, slice_bytes: int = 1 << 15) -> np.ndarray:
     """For every start of a 50-byte string, the smallest hash of its grams."""
-    n = len(raw) - GRAM + 1
-    head = np.ndarray((n,), "<u8", raw, 0, (1,))
-    tail = np.ndarray((n,), "<u8", raw, GRAM - 8, (1,))
+    last = len(raw) - LENGTH + 1
+    return np.concatenate([_slice_grams(raw, a, min(slice_bytes, last - a)) for a in range(0, last, slice_bytes)])
+
+
+def _slice_grams(raw: bytes, at: int, strings: int) -> np.ndarray:
+    n = strings + LENGTH - GRAM
+    head = np.ndarray((n,), "<u8", raw, at, (1,))
+    tail = np.ndarray((n,), "<u8", raw, at + GRAM - 8, (1,))
     least = _spread(head * _A + _spread(tail))
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
@@ -46,8 +51,13 @@ def _smallest_grams(raw: bytes) -> np.ndarray:
     return np.minimum(least[:len(least) - (width - reach)], least[width - reach:])
 
 
-def window_names(text: np.ndarray) -> np.ndarray:
-    """A 64-bit name of the 50-byte string at every position."""
+def window_names(text: np.ndarray, slice_bytes: int = 1 << 15) -> np.ndarray:
+    """A 64-bit name of the 50-byte string at every position, a slice that fits the cache at a time."""
+    last = len(text) - LENGTH + 1
+    return np.concatenate([_names(text[a:a + slice_bytes + LENGTH - 1]) for a in range(0, last, slice_bytes)])
+
+
+def _names(text: np.ndarray) -> np.ndarray:
     names, reach = text.astype("u8") + np.uint64(1), 1
     while reach * 3 <= LENGTH:
         n = len(names) - 2 * reach
@@ -75,7 +85,11 @@ def _stretches(raw: bytes, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.nd
 
 
 def _deal(n_buckets: int):
-    """Documents to stretches, packed for each bucket; what a chunk itself decides leaves as a hit."""
+    """Documents to stretches, packed for each bucket.
+
+    A stretch that an earlier document of the same chunk holds is decided here;
+    it travels without its text.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in _chunked(batches):
@@ -96,7 +110,7 @@ def _deal(n_buckets: int):
             if known.any():
                 hit = owner[known]
                 hits = np.concatenate([ids[hit], keys[hit], starts[known], (starts + last - first)[known] + LENGTH]).astype("<i8")
-                yield _packed([-1], [packer.compress(hits.tobytes())], [b""])
+                yield _packed([int(ids[0]) % n_buckets], [packer.compress(hits.tobytes())], [b""])
             bucket = (_spread(gram) % np.uint64(n_buckets)).astype("i8")
             rest = np.flatnonzero(~known)
             rest = rest[np.argsort(bucket[rest], kind="stable")]
@@ -137,40 +151,42 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 def _match(bucket: pa.Table) -> pa.Table:
     """Stretches of one bucket to those parts of them that an earlier document holds."""
     unpacker = zstandard.ZstdDecompressor()
-    heads = []
-    for head in bucket["head"].to_pylist():
-        planes = np.frombuffer(unpacker.decompress(head), "u1").reshape(8, -1)
-        heads.append(np.ascontiguousarray(planes.T).view("<i8").reshape(4, -1))
-    ids, keys, starts, sizes = np.concatenate(heads, axis=1)
-    text = np.frombuffer(b"".join(unpacker.decompress(b) for b in bucket["body"].to_pylist()), "u1")
+    heads, bodies, hits = [np.zeros((4, 0), "i8")], [], [np.zeros((4, 0), "i8")]
+    for head, body in zip(bucket["head"].to_pylist(), bucket["body"].to_pylist()):
+        raw = unpacker.decompress(head)
+        if body:
+            heads.append(np.ascontiguousarray(np.frombuffer(raw, "u1").reshape(8, -1).T).view("<i8").reshape(4, -1))
+            bodies.append(unpacker.decompress(body))
+        else:
+            hits.append(np.frombuffer(raw, "<i8").reshape(4, -1))
+    found = np.concatenate([*hits, _later(np.concatenate(heads, axis=1), b"".join(bodies))], axis=1)
+    return pa.table([pa.array(x.astype(t.to_pandas_dtype())) for x, (_, t) in zip(found, _HITS)], names=[n for n, _ in _HITS])
+
+
+def _later(heads: np.ndarray, body: bytes) -> np.ndarray:
+    """Ids, keys, starts and stops of what an earlier document of the bucket holds."""
+    if not body:
+        return heads
+    ids, keys, starts, sizes = heads
+    text = np.frombuffer(body, "u1")
     counts = sizes - LENGTH + 1
     order = np.argsort(ids, kind="stable")
-    # Strings in the order of their documents, so that a stable sort keeps the earliest first.
     names = window_names(text)[_ranges((np.cumsum(sizes) - sizes)[order], counts[order])]
     ids, keys, starts, counts = ids[order], keys[order], starts[order], counts[order]
     owner = np.repeat(np.arange(len(ids), dtype="i4"), counts)
-    by_name = np.argsort(names, kind="stable")
+    by_name = np.argsort(names)
     names = names[by_name]
     head = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     doc = ids[owner[by_name]]
     later = np.zeros(len(names) + 1, bool)
-    later[by_name] = doc > np.repeat(doc[head], np.diff(np.append(head, len(names))))
+    later[by_name] = doc > np.repeat(np.minimum.reduceat(doc, head), np.diff(np.append(head, len(names))))
     later = later[:-1]
     edge = np.concatenate([[True], owner[1:] != owner[:-1]])
     begin = np.flatnonzero(later & (edge | ~np.concatenate([[False], later[:-1]])))
     end = np.flatnonzero(later & np.concatenate([edge[1:] | ~later[1:], [True]]))
     own = owner[begin]
     offset = (np.cumsum(counts) - counts)[own]
-    return pa.table([pa.array(ids[own]), pa.array(keys[own].astype("i4")), pa.array(starts[own] + begin - offset),
-                     pa.array(starts[own] + end - offset + LENGTH)], names=[n for n, _ in _HITS])
-
-
-def _unpack_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for head in batch["head"].to_pylist():
-            ids, keys, starts, stops = np.frombuffer(zstandard.decompress(head), "<i8").reshape(4, -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(keys.astype("i4")), pa.array(starts), pa.array(stops)], names=[n for n, _ in _HITS])
+    return np.stack([ids[own], keys[own], starts[own] + begin - offset, starts[own] + end - offset + LENGTH])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,14 +217,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     purpose, so repeated rows do not empty each other.  Rows without an id stay whole.
     """
     text = F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "utf-8")
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.hash(text_col).alias("key"), text.alias("text"))
+    # Only where texts share an id does a hash have to tell them apart.
+    texts_of_id = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        (F.min(F.hash(text_col)) != F.max(F.hash(text_col))).alias("differ"))
+    key = F.lit(0) if texts_of_id.where("differ").isEmpty() else F.hash(text_col)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), key.alias("key"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     n_buckets = int(size * 3.5 / BUCKET_BYTES) + 1
     long = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
     dealt = long.mapInArrow(_deal(n_buckets), "bucket bigint, head binary, body binary")
     kind = "id bigint, key int, start bigint, stop bigint"
-    found = dealt.where("bucket >= 0").groupBy("bucket").applyInArrow(_match, kind)
-    found = found.union(dealt.where("bucket < 0").mapInArrow(_unpack_hits, kind))
+    found = dealt.groupBy("bucket").applyInArrow(_match, kind)
     spans = found.groupBy("id", "key").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     cut = rows.join(spans, ["id", "key"], "left").select("id", "text", "starts", "stops").mapInArrow(
         _cut, "id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, stop: bigint>>")
