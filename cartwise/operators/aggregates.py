@@ -137,8 +137,17 @@ def pair_activity(log: DataFrame) -> DataFrame:
     logged millions of times over many tasks.  The pair step then sums the
     counts and expands the collapsed rows once for the three distinct counts.
     """
-    fine = _pair_rows(log).groupBy(*PAIR_KEYS, "item_id", "cat_id", "time_stamp").agg(
+    return summed_activity(fine_activity(log))
+
+
+def fine_activity(log: DataFrame) -> DataFrame:
+    """Row and action counts of every (pair, item, category, day): the log without its repeats."""
+    return _pair_rows(log).groupBy(*PAIR_KEYS, "item_id", "cat_id", "time_stamp").agg(
         F.count(F.lit(1)).alias("n"), *action_counts())
+
+
+def summed_activity(fine: DataFrame) -> DataFrame:
+    """The ten activity counts of every pair from its :func:`fine_activity` rows."""
     return fine.groupBy(*PAIR_KEYS).agg(
         F.sum("n").alias("lognum"), *[F.sum(name).alias(name) for name in schemas.ACTION_COLUMNS.values()],
         distinct_items(), distinct_categories(), active_days())
@@ -150,13 +159,6 @@ def with_action_key(log: DataFrame, name: str = "action_key") -> DataFrame:
     return log.withColumn(name, F.concat_ws("#", *parts))
 
 
-def with_action_indicators(counts: DataFrame, count: str = "times") -> DataFrame:
-    """Per-action columns holding ``count`` where the row's action matches, else 0."""
-    return counts.withColumns({
-        name: (F.col("action_type") == F.lit(code)).cast("long") * F.col(count)
-        for code, name in schemas.ACTION_COLUMNS.items()})
-
-
 def gender_ratio(info: DataFrame) -> DataFrame:
     """Female and male profile rows and their ratio (NULL without males)."""
     return info.agg(

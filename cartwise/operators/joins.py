@@ -50,14 +50,14 @@ def salted_semi_join(rows: DataFrame, keys: DataFrame, on: list[str], salts: int
                      salt_from: str = "log_seq") -> DataFrame:
     """Rows whose ``on`` columns match a key of ``keys``, spread by a salt.
 
-    Each row carries ``salt_from mod salts`` and each distinct key is
+    Each row carries ``salt_from mod salts`` (0 for NULL) and each distinct key is
     repeated once per salt value, so one hot key's rows go to ``salts`` join
     partitions; the result is not partitioned by the key, so a following
     aggregation shuffles on its own keys instead of inheriting one
     partition per key.  Meant for key lists far smaller than the rows.
     """
     salted_keys = keys.select(*on).distinct().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("salt", F.pmod(F.col(salt_from), F.lit(salts)).cast("int"))
+    salted = rows.withColumn("salt", F.pmod(F.coalesce(F.col(salt_from), F.lit(0)), F.lit(salts)).cast("int"))
     return salted.join(salted_keys, [*on, "salt"], "left_semi").drop("salt")
 
 

@@ -219,5 +219,5 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label", ranges: i
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg_in") + F.col("neg") / 2.0)).alias("u"))
     return totals.select("n_pos", "n_neg", F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                                                  F.col("u") / (F.col("n_pos") * F.col("n_neg")).cast("double"))
+                                                  F.col("u") / F.col("n_pos").cast("double") / F.col("n_neg").cast("double"))
                          .alias("auc"))

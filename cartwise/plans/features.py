@@ -1,10 +1,9 @@
 """User-merchant feature tables for the repeat-buyer model.
 
 The ten activity counts of a pair come from one aggregation of the log.
-For the labelled and unlabelled pair lists the log is first semi-joined to
-the listed pairs, so only their rows are aggregated; the semi join leaves
-the rows hash-partitioned by (user, merchant), which the aggregation reuses
-without another shuffle.
+For the labelled and unlabelled pair lists the log is first reduced to one row
+for each pair, item, category and day; only those rows are semi-joined to the
+listed pairs, spread by the item so that a busy pair meets many tasks.
 """
 
 from __future__ import annotations
@@ -12,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise import schemas
-from cartwise.operators.aggregates import pair_activity
+from cartwise.operators.aggregates import fine_activity, pair_activity, summed_activity
 from cartwise.operators.filters import drop_incomplete, unknown_to_null
-from cartwise.operators.joins import attach_activity, attach_profile, log_of_pairs
+from cartwise.operators.joins import attach_activity, attach_profile, salted_semi_join
 from cartwise.sources.tables import read_table
 
 FEATURE_COLUMNS = ["age_range", "gender", *schemas.ACTIVITY_COLUMNS]
@@ -22,7 +21,7 @@ FEATURE_COLUMNS = ["age_range", "gender", *schemas.ACTIVITY_COLUMNS]
 
 def activity_of_pairs(log: DataFrame, pairs: DataFrame) -> DataFrame:
     """pair_activity restricted to the listed pairs' keys."""
-    return pair_activity(log_of_pairs(log, pairs.select("user_id", "merchant_id").distinct()))
+    return summed_activity(salted_semi_join(fine_activity(log), pairs, ["user_id", "merchant_id"], salt_from="item_id"))
 
 
 def training_features(pairs: DataFrame, info: DataFrame, log: DataFrame) -> DataFrame:

@@ -105,20 +105,22 @@ def score_pairs(run: ModelRun, rows: DataFrame) -> DataFrame:
 
 
 def tune_repeat_buyer_model(features_df: DataFrame, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0),
-                            seed: int = SEED) -> DataFrame:
-    """Try model settings on the same split and rank them by holdout AUC.
+                            seed: int = SEED) -> tuple[DataFrame, ModelRun]:
+    """Try model settings on the same split, rank them by holdout AUC and keep the best.
 
-    One row per setting with its holdout quality; ``best`` marks the setting
-    with the highest AUC (ties to the earlier setting).
+    Returns one row per setting with its holdout quality, in which ``best`` marks
+    the setting with the highest AUC (ties to the earlier setting), and the
+    fitted run of that setting, ready for :func:`save_model` and :func:`score_pairs`.
     """
     settings = [("logistic", r, w) for w in (False, True) for r in reg_params] + [("random_forest", None, False)]
     # Every setting reads the same rows: cut their lineage once.
     features_df = materialize(features_df)
-    rows = []
+    rows, runs = [], []
     try:
         for i, (kind, reg, weighted) in enumerate(settings):
             run = train_repeat_buyer_model(features_df, classifier=kind, weighted=weighted,
                                            reg_param=reg if reg is not None else 0.1, seed=seed)
+            runs.append(run)
             m = run.metrics.first()
             rows.append((i, kind, reg, weighted, m["auc"], m["accuracy"], m["weighted_f1"]))
     finally:
@@ -127,7 +129,7 @@ def tune_repeat_buyer_model(features_df: DataFrame, reg_params: tuple[float, ...
     out = spark.createDataFrame(rows, "setting int, classifier string, reg_param double, balanced_weights boolean, "
                                       "auc double, accuracy double, weighted_f1 double")
     best = max(rows, key=lambda r: (r[4] if r[4] is not None else -1.0, -r[0]))[0]
-    return out.withColumn("best", F.col("setting") == F.lit(best))
+    return out.withColumn("best", F.col("setting") == F.lit(best)), runs[best]
 
 
 def stand_in_metrics(features_df: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def split_train_holdout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ml.class_weights(_training(spark, tables_dir)).select("user_id", "merchant_id", "label", "weight")
+    return ml.class_weights(materialize(_training(spark, tables_dir))).select("user_id", "merchant_id", "label", "weight")
 
 
 def index_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +188,7 @@ def random_forest_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_repeat_buyer_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tune_repeat_buyer_model(_training(spark, tables_dir))
+    return tune_repeat_buyer_model(_training(spark, tables_dir))[0]
 
 
 def score_test_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,12 +53,13 @@ def _text(c) -> F.Column:
 
 
 def log_entry(prefix: str = "") -> F.Column:
-    """The packed entry text of a log row: NULL fields empty, day zero-padded."""
+    """The packed entry text of a log row: NULL fields empty, day zero-padded to four digits."""
     def c(name: str) -> F.Column:
         return F.col(prefix + name)
 
+    day = _text(c("time_stamp"))
     return F.concat_ws(":", _text(c("item_id")), _text(c("cat_id")), _text(c("brand_id")),
-                       F.coalesce(F.lpad(c("time_stamp").cast("string"), 4, "0"), F.lit("")),
+                       F.when(F.length(day).between(1, 3), F.lpad(day, 4, "0")).otherwise(day),
                        _text(c("action_type")))
 
 
@@ -72,17 +73,21 @@ def pack_user_log(log: DataFrame, info: DataFrame, train: DataFrame, test: DataF
     listed_users = train.select("user_id").unionByName(test.select("user_id"))
     rows = salted_semi_join(log.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull()),
                             listed_users, ["user_id"], salts=16)
-    partial = (rows.withColumn("salt", F.pmod(F.col("log_seq"), F.lit(PACK_SALT)))
+    partial = (rows.withColumn("salt", F.pmod(F.coalesce("log_seq", F.lit(0)), F.lit(PACK_SALT)))
                .groupBy("user_id", "seller_id", "salt")
                .agg(F.concat_ws("#", F.collect_list(log_entry())).alias("part")))
     packed = partial.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
         F.concat_ws("#", F.collect_list("part")).alias("activity_log"))
+    # Profiles and labels meet on the narrow list of pairs first, so the strings
+    # are joined once, on the key that they are grouped by.
     profile = info.groupBy("user_id").agg(F.min(F.struct("age_range", "gender")).alias("p"))
     labels = train.groupBy("user_id", "merchant_id").agg(F.max("label").alias("train_label"))
     tests = test.select("user_id", "merchant_id", F.lit(True).alias("in_test")).distinct()
-    out = (packed.join(profile, "user_id", "left")
-           .join(labels, ["user_id", "merchant_id"], "left")
-           .join(tests, ["user_id", "merchant_id"], "left"))
+    pairs = rows.select("user_id", F.col("seller_id").alias("merchant_id")).distinct()
+    known = (pairs.join(profile, "user_id", "left")
+             .join(labels, ["user_id", "merchant_id"], "left")
+             .join(tests, ["user_id", "merchant_id"], "left"))
+    out = packed.join(known, ["user_id", "merchant_id"])
     label = (F.when(F.col("train_label").isNotNull(), F.col("train_label"))
              .when(F.col("in_test"), F.lit(None).cast("int")).otherwise(F.lit(-1)))
     return out.select("user_id", _text(F.col("p.age_range")).alias("age_range"),

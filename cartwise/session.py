@@ -54,15 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session: the SparkContext checkpoint directory if one was
-    set, else the ``spark.checkpoint.dir`` setting.  Raises when neither is
-    set, because a machine-local fallback would not survive executor loss.
+    set, else the ``spark.checkpoint.dir`` setting, else the warehouse folder,
+    which a cluster shares as well.  A temporary folder of one machine would not
+    do, as other executors cannot read it.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
             "spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir for this session")
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

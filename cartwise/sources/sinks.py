@@ -17,7 +17,7 @@ from cartwise.functions.text import histogram_line, leaderboard_line
 def write_lines(lines: DataFrame, path: str, order_by: list[str] | None = None,
                 partition_by: list[str] | None = None) -> None:
     """Write a ``line`` column as text, one file per output folder, in order."""
-    df = lines.coalesce(1)
+    df = lines.repartition(1)
     if order_by:
         df = df.sortWithinPartitions(*order_by)
     writer = df.select(*(partition_by or []), "line").write.mode("overwrite")
@@ -42,5 +42,5 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, columns: list
     """CSV export with a header line; one file only when asked for."""
     out = df.select(*columns) if columns else df
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode("overwrite").option("header", True).csv(path)

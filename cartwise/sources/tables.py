@@ -35,14 +35,17 @@ def read_input(spark: SparkSession, paths: str | list[str], name: str, file_form
     """Read table ``name`` from Parquet or from comma-separated text with a header.
 
     Both use the table's declared schema; text input drops header lines
-    (also repeated ones) and turns malformed fields into NULL.
+    (also repeated ones) and turns malformed fields into NULL.  A log export
+    without ``log_seq`` is numbered in the order of its rows.
     """
     schema = schemas.TABLES[name]
     if file_format == "parquet":
         return spark.read.schema(schema).parquet(*([paths] if isinstance(paths, str) else paths))
     if file_format == "csv":
-        from cartwise.sources.text import read_csv_typed, read_packed_union
+        from cartwise.sources.text import read_csv_typed, read_log_without_seq, read_packed_union
         if name == "packed_log":
             return read_packed_union(spark, *([paths] if isinstance(paths, str) else paths))
+        if name == "user_log" and "log_seq" not in spark.read.csv(paths, header=True).columns:
+            return read_log_without_seq(spark, paths)
         return read_csv_typed(spark, paths, schema)
     raise ValueError(f"unknown file format {file_format!r}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,21 +43,43 @@ def split_fields(lines: DataFrame, fields: dict[str, int], sep: str = ",") -> Da
     return lines.select(*[F.try_element_at(parts, F.lit(pos)).alias(name) for name, pos in fields.items()])
 
 
-def parse_codes(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Convert text columns to numbers; blank or malformed text gives NULL."""
-    return df.withColumns({name: F.col(name).try_cast(type_name) for name, type_name in columns.items()})
-
-
-def _is_header_row(schema: T.StructType) -> Column:
-    matches = [F.col(f.name) == F.lit(f.name) for f in schema.fields]
-    return reduce(lambda a, b: a & b, matches)
-
-
 def read_csv_strings(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
-    """CSV with every declared column read as text, header rows removed."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.csv(paths, header=True, schema=text_schema, mode="PERMISSIVE")
-    return raw.where(~F.coalesce(_is_header_row(schema), F.lit(False)))
+    """CSV with every declared column read as text, by its name in the header.
+
+    The files of different paths may order their columns differently; those of one
+    folder must agree, else the read fails.  A declared column that a header lacks is an
+    error.  Header lines repeated among the rows are dropped, in any column order.
+    """
+    names = [f.name for f in schema.fields]
+    parts = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        raw = spark.read.csv(path, header=True, enforceSchema=False, mode="PERMISSIVE")
+        if missing := [n for n in names if n not in raw.columns]:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        repeated = reduce(lambda a, b: a & b, [F.coalesce(F.col(n).isin(*raw.columns), F.lit(False)) for n in names])
+        parts.append(raw.where(~repeated).select(*names))
+    return reduce(DataFrame.union, parts)
+
+
+def read_log_without_seq(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A log export that has no ``log_seq``; the rows are numbered in the order they stand in.
+
+    Paths count in the order given.  A row's number grows with the place of its file split and
+    its place in the split, so it orders the rows of a file without being dense.
+    """
+    schema = T.StructType([f for f in schemas.USER_LOG.fields if f.name != "log_seq"])
+    parts = []
+    for i, path in enumerate([paths] if isinstance(paths, str) else paths):
+        raw = spark.read.csv(path, header=True, enforceSchema=False, mode="PERMISSIVE")
+        if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        seq = F.lit(i << 48) + F.col("_metadata.file_block_start") + in_split
+        repeated = reduce(lambda a, b: a & b, [F.coalesce(F.col(f.name).isin(*raw.columns), F.lit(False)) for f in schema.fields])
+        numbered = raw.select(seq.alias("log_seq"), *[F.col(f.name) for f in schema.fields])
+        parts.append(numbered.where(~repeated))
+    rows = reduce(DataFrame.union, parts)
+    return rows.select("log_seq", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_csv_typed(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:

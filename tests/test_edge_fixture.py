@@ -109,14 +109,11 @@ def test_single_feature_aggregates_agree_with_pair_activity(shop):
             assert all(r[c] == full[(r["user_id"], r["merchant_id"])][c] for c in cols)
 
 
-def test_action_key_and_indicators(shop):
+def test_action_key(shop):
     from cartwise.operators import aggregates as A
     log, *_ = shop
     keys = {r["log_seq"]: r["action_key"] for r in A.with_action_key(log).collect()}
     assert keys[1] == "1#10#2"
-    counts = log.groupBy("user_id", "seller_id", "action_type").count().withColumnRenamed("count", "times")
-    flagged = A.with_action_indicators(counts).where("user_id = 1 AND action_type = 1").first()
-    assert (flagged["click"], flagged["shoppingcart"], flagged["purchase"]) == (0, 2, 0)
 
 
 def test_unpack_activity_keeps_entries_as_an_array(spark):

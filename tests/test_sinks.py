@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.plans import leaderboards as L
-from cartwise.sources import sinks, text
+from cartwise.sources import sinks, tables, text
 from tests import fixtures
 
 
@@ -40,14 +41,11 @@ def test_csv_with_repeated_headers_reads_typed(spark, tmp_path):
     # Two made-up files, the second with its header repeated mid-file.
     (tmp_path / "a.csv").write_text(header + "\n1,10,7,100,5,1111,2,1\n1,11,,100,5,1111,x,2\n")
     (tmp_path / "b.csv").write_text(header + "\n2,20,8,200,,0511,2,3\n" + header + "\n3,20,8,200,,1111,2,4\n")
-    schema = schemas.USER_LOG
-    order = ["user_id", "item_id", "cat_id", "seller_id", "brand_id", "time_stamp", "action_type", "log_seq"]
-    file_schema = type(schema)([schema[c] for c in order])
-    df = text.read_csv_typed(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], file_schema)
+    df = text.read_csv_typed(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], schemas.USER_LOG)
     rows = sorted(tuple(r) for r in df.collect())
     assert len(rows) == 4
-    assert (1, 11, None, 100, 5, 1111, None, 2) in rows
-    assert (2, 20, 8, 200, None, 511, 2, 3) in rows
+    assert (2, 1, 11, None, 100, 5, 1111, None) in rows
+    assert (3, 2, 20, 8, 200, None, 511, 2) in rows
 
 
 def test_read_lines_drops_every_header(spark, tmp_path):
@@ -86,3 +84,19 @@ def test_report_writes_every_board(spark, tmp_path):
                       "board=top_young_merchants_packed"]
     assert read_lines(tmp_path / "report" / "board=top_items") == ["1:20,\t3", "2:10,\t2", "3:11,\t2", "4:21,\t2"]
     assert spark.read.text(str(tmp_path / "report")).where(F.col("board") == "top_young_merchants").count() == 2
+
+
+def test_a_log_without_sequence_numbers_keeps_its_order(spark, tmp_path):
+    # A made-up export whose first row of each repeated action is the one to keep.
+    header = "user_id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type"
+    lines = [f"{i % 7},{i % 3},{i},100,5,1111,2" for i in range(500)]
+    (tmp_path / "log.csv").write_text("\n".join([header, *lines]) + "\n")
+    log = tables.read_input(spark, str(tmp_path / "log.csv"), "user_log", "csv")
+    assert [r["cat_id"] for r in log.orderBy("log_seq").collect()] == list(range(500))
+    assert log.select("log_seq").distinct().count() == 500
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("log_seq,user_id\n1,2\n")
+    with pytest.raises(ValueError, match="item_id"):
+        tables.read_input(spark, str(tmp_path / "log.csv"), "user_log", "csv")
