@@ -176,6 +176,8 @@ def _blocks(texts: Iterator[str | None], size: int = 1 << 20) -> Iterator[list[t
 
 
 def _label_texts(texts: list[str | None], labels: WordLabels) -> tuple[list[str], list[float]]:
+    if not labels.network.languages:
+        return [UNDETERMINED] * len(texts), [0.0] * len(texts)
     totals = np.zeros((len(texts), len(labels.network.languages)))
     n_bytes = np.zeros(len(texts))
     for block in _blocks(texts):
@@ -185,7 +187,7 @@ def _label_texts(texts: list[str | None], labels: WordLabels) -> tuple[list[str]
             n_bytes[i] += len("".join(words).encode("utf-8", "replace"))
     names, scores = [], []
     for text, total, size in zip(texts, totals, n_bytes):
-        if not total.size or text is None or not any(map(str.isalpha, text)):
+        if text is None or not any(map(str.isalpha, text)):
             names.append(UNDETERMINED)
             scores.append(0.0)
         else:
