@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id.  Every 50-byte string is dealt to a bucket by the smallest hash among
-its 12-byte grams, so equal strings meet, and neighbours that share the gram travel
+its 8-byte grams, so equal strings meet, and neighbours that share the gram travel
 as one stretch of text.  In a bucket, strings get names as in a difference-cover
 suffix sort: names of triples, of triples of those names, and again, until two
 overlapping names cover 50 bytes.  Sorting the names puts equal strings side by
@@ -19,8 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LENGTH, GRAM = 50, 12
-# Text that a bucket receives on average; stretches overlap, so it is 3.5 times the text dealt.
+LENGTH, GRAM = 50, 8
+# Text that a bucket receives on average; stretches overlap, so it is 3.2 times the text dealt.
 BUCKET_BYTES = 4 << 20
 CHUNK_BYTES = 3 << 20
 
@@ -41,9 +41,7 @@ def _smallest_grams(raw: bytes, slice_bytes: int = 1 << 15) -> np.ndarray:
 
 def _slice_grams(raw: bytes, at: int, strings: int) -> np.ndarray:
     n = strings + LENGTH - GRAM
-    head = np.ndarray((n,), "<u8", raw, at, (1,))
-    tail = np.ndarray((n,), "<u8", raw, at + GRAM - 8, (1,))
-    least = _spread(head * _A + _spread(tail))
+    least = _spread(_spread(np.ndarray((n,), "<u8", raw, at, (1,)) * _A))
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -91,7 +89,7 @@ def _deal(n_buckets: int):
     it travels without its text.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=5)
         for batch in _chunked(batches):
             order = np.argsort(batch[0], kind="stable")
             ids, keys = batch[0][order], batch[1][order]
@@ -189,11 +187,21 @@ def _later(heads: np.ndarray, body: bytes) -> np.ndarray:
     return np.stack([ids[own], keys[own], starts[own] + begin - offset, starts[own] + end - offset + LENGTH])
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for their way to the spans."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        packed = pa.array([packer.compress(t) for t in batch["text"].to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["key"], packed], ["id", "key", "packed"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+    unpacker = zstandard.ZstdDecompressor()
     for batch in batches:
-        kept, removed = [], []
-        for text, starts, stops in zip(batch["text"].to_pylist(), batch["starts"].to_pylist(), batch["stops"].to_pylist()):
+        kept, removed, sizes = [], [], []
+        for packed, starts, stops in zip(batch["packed"].to_pylist(), batch["starts"].to_pylist(), batch["stops"].to_pylist()):
+            text = unpacker.decompress(packed)
             merged: list[list[int]] = []
             for a, b in sorted(zip(starts or (), stops or ())):
                 if merged and a <= merged[-1][1]:
@@ -202,10 +210,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     merged.append([a, b])
             edges = [0, *(x for pair in merged for x in pair), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            sizes.append(len(text))
             removed.append([{"start": a, "stop": b} for a, b in merged])
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(t) for t in batch["text"].to_pylist()], pa.int64()),
-                                          pa.array(kept, pa.binary()), pa.array(removed, span)],
-                                         ["id", "n_bytes", "kept", "removed"])
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
+                                          pa.array(removed, span)], ["id", "n_bytes", "kept", "removed"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,12 +231,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     key = F.lit(0) if texts_of_id.where("differ").isEmpty() else F.hash(text_col)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), key.alias("key"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
-    n_buckets = int(size * 3.5 / BUCKET_BYTES) + 1
+    n_buckets = int(size * 3.2 / BUCKET_BYTES) + 1
     long = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
     dealt = long.mapInArrow(_deal(n_buckets), "bucket bigint, head binary, body binary")
     kind = "id bigint, key int, start bigint, stop bigint"
     found = dealt.groupBy("bucket").applyInArrow(_match, kind)
     spans = found.groupBy("id", "key").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    cut = rows.join(spans, ["id", "key"], "left").select("id", "text", "starts", "stops").mapInArrow(
+    packed = rows.mapInArrow(_pack, "id bigint, key int, packed binary")
+    cut = packed.join(spans, ["id", "key"], "left").select("id", "packed", "starts", "stops").mapInArrow(
         _cut, "id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, stop: bigint>>")
     return cut.withColumnRenamed("id", id_col)
