@@ -12,10 +12,14 @@ ascending order of the document id.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +30,10 @@ from cartwise.llm.frames import small_or_shuffled
 BLOCK_IDS = 1 << 18
 # Bits between two entries of the rank directory.
 RANK_BITS = 512
-# Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+# Distinct words whose ids a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+# Lower-case Latin letters followed by signs, if any.
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 BLOCKS = ("part int, block int, start_in_part bigint, n_ids bigint, doc_ids array<bigint>, doc_sizes array<bigint>, "
           "levels array<struct<chunks: binary, more: binary, ranks: binary>>")
@@ -85,54 +91,82 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        rules, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # Where case never counts and signs part from letters, words share the ids of their letters and signs.
+        self.in_pieces = bool(rules and cut and rules.normalize_str("AÉ") == "aé"
+                              and [piece for piece, _ in cut.pre_tokenize_str("a.,")] == ["a", ".,"])
         self.forget()
 
     def forget(self) -> None:
+        self.pieces: dict[str, bytes] = {}
         self.rows: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, "u4")
         self.ends = np.zeros(1 << 14, "i8")
 
+    def _learn_piece(self, piece: str) -> bytes:
+        """Ids of lower-case letters or of signs, straight from the tokenizer's model."""
+        coded = piece if piece.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
+        found = self.pieces[piece] = array("I", [token.id for token in self.tokenizer.model.tokenize(coded)]).tobytes()
+        return found
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as unsigned 32-bit integers."""
+        out, known = [], self.pieces
+        for word in words:
+            match = _PLAIN.fullmatch(word.lower()) if self.in_pieces else None
+            if match:
+                letters, signs = match.groups()
+                found = known.get(letters) or self._learn_piece(letters)
+                out.append(found + (known.get(signs) or self._learn_piece(signs)) if signs else found)
+            else:
+                out.append(array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
+        return out
+
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
-            found = [e.ids for e in self.tokenizer.encode_batch(part, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), "i8", len(found))
-            n, used = len(self.rows), int(self.ends[len(self.rows) - 1]) if self.rows else 0
-            while len(self.ends) < n + len(part):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            while len(self.ids) < used + sizes.sum():
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ends[n:n + len(part)] = used + np.cumsum(sizes)
-            self.ids[used:used + sizes.sum()] = np.fromiter((i for ids in found for i in ids), "u4", sizes.sum())
-            self.rows.update(zip(part, range(n, n + len(part))))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        found = self._encoded(words)
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
+        n, used = len(self.rows), int(self.ends[len(self.rows) - 1]) if self.rows else 0
+        while len(self.ends) < n + len(words):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        while len(self.ids) < used + sizes.sum():
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ends[n:n + len(words)] = used + np.cumsum(sizes)
+        self.ids[used:used + sizes.sum()] = np.frombuffer(b"".join(found), "u4")
+        self.rows.update(zip(words, range(n, n + len(words))))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.rows) > REMEMBERED:
             self.forget()
-        self._learn(sorted(set().union(*words) - self.rows.keys()))
-        out = []
-        for own in words:
-            rows = np.fromiter(map(self.rows.__getitem__, own), "i8", len(own))
-            ends = self.ends[rows]
-            starts = np.where(rows > 0, self.ends[rows - 1], 0)
-            sizes = ends - starts
-            shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-            out.append(self.ids[shift + np.arange(len(shift))])
-        return out
-
-
-def _chunks(batch: pa.RecordBatch, max_chars: int = 1 << 20) -> Iterator[tuple[list, list[str]]]:
-    ids, texts, held = [], [], 0
-    for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-        ids.append(doc_id)
-        texts.append(text or "")
-        held += len(texts[-1])
-        if held >= max_chars:
-            yield ids, texts
-            ids, texts, held = [], [], 0
-    if ids:
-        yield ids, texts
+        self._learn([word for word in distinct if word not in self.rows])
+        rows = np.fromiter(map(self.rows.__getitem__, distinct), "i8", len(distinct))[coded.indices.to_numpy()]
+        ends = self.ends[rows]
+        starts = np.where(rows > 0, self.ends[rows - 1], 0)
+        sizes = ends - starts
+        after = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - (after - sizes), sizes) + np.arange(sizes.sum())]
+        # Every text has a word, if only an empty one.
+        last = np.cumsum(pc.list_value_length(words).to_numpy()) - 1
+        return np.split(ids, after[last][:-1])
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a worker process, whose later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
+def _chunks(batch: pa.RecordBatch, max_bytes: int = 1 << 23) -> Iterator[tuple[list, pa.Array]]:
+    """Document ids and texts of a batch, some eight million bytes at a time."""
+    texts = pc.fill_null(batch["text"], "")
+    held = np.cumsum(pc.binary_length(texts).to_numpy().astype("i8")) // max_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), len(held)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch["id"].slice(a, b - a).to_pylist(), texts.slice(a, b - a)
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int | None = None,
@@ -150,7 +184,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
         ("levels", pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, part = _encoder(tokenizer_json), TaskContext.get().partitionId()
         tail = np.array([] if end_id is None else [end_id], "u4")
         doc_ids, ids, held, block, start = [], [], 0, 0, 0
 
