@@ -87,12 +87,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 
 def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each path as text in the chat template: tree, path, piece, text and loss.
+    """Each path as text in the chat template: tree, path, piece, whole, text and loss.
 
     ``loss`` lists the start and length, in characters, of the assistant's texts.
     A null role or text is empty.  A conversation is one row unless it
-    exceeds ``PIECE_CHARS``; its pieces then follow one another and each
-    starts at a turn.
+    exceeds ``PIECE_CHARS``; its pieces then follow one another, each
+    starts at a turn, and ``whole`` is false.
     """
     same = F.col("p.tree").eqNullSafe(F.col("m.tree")) & (F.col("p.message") == F.col("m.message"))
     turns = paths.alias("p").join(messages.alias("m"), same).select(
@@ -103,18 +103,19 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, piece, parts, loss, held = None, 0, [], [], 0
 
-        def close() -> pa.RecordBatch:
+        def close(whole: bool) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([
-                pa.array([current[0]], tree_type), pa.array([current[1]], pa.int32()), pa.array([piece], pa.int32()),
+                pa.array([current[0]], tree_type), pa.array([current[1]], pa.int32()), pa.array([piece], pa.int32()), pa.array([whole]),
                 pa.array(["".join(parts)]), pa.array([loss], pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))],
-                ["tree", "path", "piece", "text", "loss"])
+                ["tree", "path", "piece", "whole", "text", "loss"])
 
         for batch in batches:
             tree_type = batch.schema.field("tree").type
             for tree, path, _, role, text in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if current is not None and ((tree, path) != current or held >= PIECE_CHARS):
-                    yield close()
-                    piece = piece + 1 if (tree, path) == current else 0
+                    ended = (tree, path) != current
+                    yield close(ended and piece == 0)
+                    piece = 0 if ended else piece + 1
                     parts, loss, held = [], [], 0
                 current = (tree, path)
                 head = f"{TURN_START}{role}\n"
@@ -123,10 +124,10 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
                 parts += [head, text, TURN_END, "\n"]
                 held += len(head) + len(text) + len(TURN_END) + 1
         if current is not None:
-            yield close()
+            yield close(piece == 0)
 
     ordered = turns.repartition("tree", "path").sortWithinPartitions("tree", "path", "position")
-    return ordered.mapInArrow(lay_out, f"tree {kind}, path int, piece int, text string, "
+    return ordered.mapInArrow(lay_out, f"tree {kind}, path int, piece int, whole boolean, text string, "
                                        "loss array<struct<start: bigint, length: bigint>>")
 
 
@@ -172,6 +173,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         if current is not None:
             yield close()
 
-    ordered = formatted.repartition("tree", "path").sortWithinPartitions("tree", "path", "piece")
-    return ordered.mapInArrow(digest, f"tree {kind}, path int, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-                                      "loss_sha256 string, formatted_chars bigint")
+    result = (f"tree {kind}, path int, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+              "formatted_chars bigint")
+    # Only conversations in several pieces have to be brought together.
+    pieces = formatted.where("not whole").repartition("tree", "path").sortWithinPartitions("tree", "path", "piece")
+    return formatted.where("whole").mapInArrow(digest, result).union(pieces.mapInArrow(digest, result))

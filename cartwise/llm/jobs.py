@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm import (chat_trees, decontamination, language_id, mixing, near_duplicates, quality, repeated_passages,
                           sharding, token_codes, vector_search)
-from cartwise.llm.frames import work_folder
+from cartwise.llm.frames import work_folder, written
 from cartwise.sources.tables import table_path
 
 
@@ -82,7 +82,7 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """What each conversation of ``turns`` holds after formatting, read back from the written text."""
-    messages = chat_trees.as_reply_chains(turns)
+    messages = written(chat_trees.as_reply_chains(turns), "turns")
     path = f"{work_folder(turns.sparkSession, 'conversations')}/text"
     chat_trees.format_paths(chat_trees.best_paths(messages), messages).write.parquet(path)
     found = chat_trees.conversation_digests(turns.sparkSession.read.parquet(path))
