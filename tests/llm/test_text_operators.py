@@ -250,6 +250,25 @@ def test_a_long_chain_is_one_path(spark):
     assert [r["message"] for r in chat_trees.best_paths(messages).orderBy("position").collect()] == list(range(1, 302))
 
 
+def test_conversations_in_pieces_have_the_same_digests(spark, monkeypatch):
+    # Made-up turns: a long conversation and one of a single turn.
+    rows = [(1, i, "assistant" if i % 2 else "user", f"text {i} <|im_end|>") for i in range(9)] + [(2, 0, "user", None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    messages = chat_trees.as_reply_chains(turns)
+    paths = chat_trees.best_paths(messages)
+
+    def digests():
+        formatted = chat_trees.format_paths(paths, messages)
+        found = chat_trees.conversation_digests(formatted).orderBy("tree").collect()
+        return formatted.where("tree = 1").count(), found
+
+    pieces, whole = digests()
+    monkeypatch.setattr(chat_trees, "PIECE_CHARS", 100)
+    more_pieces, cut = digests()
+    assert pieces == 1 and more_pieces > 2
+    assert cut == whole and [r["n_turns"] for r in whole] == [9, 1]
+
+
 # Repeated passages --------------------------------------------------------------------------------
 
 def test_every_repeated_byte_goes(spark):
