@@ -9,57 +9,120 @@ posterior adds its site's log-odds to its own evidence.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import functools
+import re
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.frames import small_or_shuffled, written
 
-WORD_SLOTS = 1 << 16
+WORD = re.compile(r"[^\W\d_]+")
+SLOTS = 1 << 16
+
+
+@functools.lru_cache(maxsize=1 << 18)
+def _slot(feature: str) -> int:
+    return zlib.crc32(feature.encode("utf-8", "replace")) % SLOTS
+
 
+def text_slots(text: str | None) -> np.ndarray:
+    """Hashed features of a whole text: its words, and its shape in coarse steps.
 
-def _features(text: Column) -> dict[str, Column]:
-    """Shape of a text: shares of capitals, signs and repeated words, and word length."""
-    words = F.split(F.trim(text), r"\s+")
-    size = F.greatest(F.length(text), F.lit(1))
-    return {
-        "words": F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != ""),
-        "capitals": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / size,
-        "signs": F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s]+", "")) / size,
-        "variety": F.size(F.array_distinct(words)) / F.sqrt(F.size(words)),
-        "word_length": F.least(size / F.size(words), F.lit(50.0)),
+    The shape is the share of words in capitals and of signs, how varied the words
+    are and how long.  Every text has at least the shape's slots.
+    """
+    runs = (text or "").split()
+    words = WORD.findall(text or "")
+    size, n = max(1, sum(map(len, runs))), max(1, len(runs))
+    shape = {
+        "capitals": 20 * sum(map(str.isupper, runs)) / n,
+        "signs": 20 * (size - sum(map(len, words))) / size,
+        "variety": 2 * len(set(runs)) / n ** 0.5,
+        "word length": min(25.0, size / n),
     }
+    features = set(map(str.lower, set(words))) | {f"{name} {value:.0f}" for name, value in shape.items()}
+    return np.unique(np.fromiter(map(_slot, features), "i4", len(features)))
+
 
+def fit_weights(texts: list[np.ndarray], good: np.ndarray, passes: int = 12, batch: int = 64, rate: float = 0.1) -> np.ndarray:
+    """Weight of every slot in a logistic regression on texts given by their slots.
 
-def _with_features(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.withColumns(_features(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+    Each slot's input is the log ratio of its frequency in good texts to that in others
+    (Wang and Manning, 2012), so that rare telling words are learned from few texts.
+    """
+    sizes = np.array([len(slots) for slots in texts])
+    ends = np.cumsum(sizes)
+    flat = np.concatenate(texts)
+    in_good = np.bincount(flat, np.repeat(good, sizes), SLOTS)
+    in_other = np.bincount(flat, minlength=SLOTS) - in_good
+    ratio = np.log((in_good + 1) / (good.sum() + 2)) - np.log((in_other + 1) / ((1 - good).sum() + 2))
+    ratio[in_good + in_other == 0] = 0
+    weights, moved = np.zeros(SLOTS), np.full(SLOTS, 1e-2)
+    for _ in range(passes):
+        for first in range(0, len(texts), batch):
+            own = slice(first, first + batch)
+            start = ends[first] - sizes[first]
+            part = flat[start:ends[own][-1]]
+            found = _probability(np.add.reduceat((weights * ratio)[part], ends[own] - sizes[own] - start))
+            error = (found - good[own]) / len(found)
+            gradient = ratio * np.bincount(part, np.repeat(error, sizes[own]), SLOTS)
+            moved += gradient ** 2
+            weights -= rate * gradient / np.sqrt(moved)
+    return weights * ratio
+
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -50, 50)))
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     max_labels: int = 12_000) -> PipelineModel | None:
-    """Logistic regression over hashed words and the text's shape.
+                     max_labels: int = 12_000) -> np.ndarray | None:
+    """Weights of a text classifier, learned from a bounded sample of labelled documents.
 
-    ``labels`` has the id and ``good``; up to ``max_labels`` of them are used.
+    ``labels`` has the id and ``good``; up to ``max_labels`` documents are used.
     An id with contradicting labels is not good, and null labels are left out.
     Returns None unless both kinds occur.
     """
-    known = labels.where("good is not null").groupBy(F.col(id_col).alias("_labelled")).agg(F.min("good").alias("label"))
+    known = labels.where("good is not null").groupBy(F.col(id_col).alias("_labelled")).agg(F.min("good").alias("_good"))
     known = known.orderBy(F.xxhash64("_labelled"), "_labelled").limit(max_labels)
     # The sample is bounded by max_labels rows of two numbers.
-    rows = docs.select(id_col, text_col).join(F.broadcast(known), F.col(id_col) == F.col("_labelled"))
-    rows = _with_features(rows, text_col).select(
-        F.col("label").cast("double").alias("label"), "words", "capitals", "signs", "variety", "word_length")
-    rows = written(rows, "labelled-features")
-    if rows.select("label").distinct().count() < 2:
+    rows = docs.select(id_col, text_col).join(F.broadcast(known), F.col(id_col) == F.col("_labelled")).select(
+        F.xxhash64("_labelled").alias("place"), F.col("_good").cast("double").alias("good"), F.col(text_col).cast("string").alias("text"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = pa.array([text_slots(text.as_py()) for text in batch["text"]], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["place"], batch["good"], slots], ["place", "good", "slots"])
+
+    sample = rows.mapInArrow(hashed, "place long, good double, slots array<int>").limit(max_labels).toPandas()
+    if sample["good"].nunique() < 2:
         return None
-    return Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="word_slots", numFeatures=WORD_SLOTS, binary=True),
-        VectorAssembler(inputCols=["capitals", "signs", "variety", "word_length", "word_slots"], outputCol="features"),
-        LogisticRegression(maxIter=40, regParam=0.003, aggregationDepth=2),
-    ]).fit(rows)
+    sample = sample.sort_values("place", kind="stable")
+    return fit_weights(list(sample["slots"]), sample["good"].to_numpy())
+
+
+def text_evidence(rows: DataFrame, weights: np.ndarray | None) -> DataFrame:
+    """``rows`` with the text replaced by ``p``, its probability of being good.
+
+    Null and blank texts have 0; without weights every other text has 0.5.
+    """
+    others = [name for name in rows.columns if name != "text"]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (text.as_py() for text in batch["text"])
+            odds = [-np.inf if not (text or "").strip() else 0.0 if weights is None else weights[text_slots(text)].sum()
+                    for text in texts]
+            p = np.where(np.isneginf(odds), 0.0, _probability(np.array(odds)))
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), pa.array(p, pa.float64())], [*others, "p"])
+
+    kept = rows.select(*others)
+    return rows.mapInArrow(judge, kept.withColumn("p", F.lit(0.0)).schema)
 
 
 def _strength(groups: DataFrame, rate: str, prior: Column) -> float:
@@ -108,13 +171,10 @@ def document_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     One row for each row in.  A null host or path is the site ''.  Null and blank texts have
     evidence 0.  Without labels of both kinds every other text's evidence is 0.5.
     """
-    model = train_classifier(docs, labels, id_col, text_col)
+    weights = train_classifier(docs, labels, id_col, text_col)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(host.cast("string"), F.lit("")).alias("host"),
                        F.coalesce(path.cast("string"), F.lit("")).alias("path"), F.col(text_col).cast("string").alias("text"))
-    blank = F.coalesce(F.trim("text"), F.lit("")) == ""
-    scored = rows.withColumn("p", F.lit(0.5)) if model is None else model.transform(_with_features(rows, "text")).withColumn(
-        "p", vector_to_array("probability")[1])
-    evidence = written(scored.select("id", "host", "path", F.when(blank, 0.0).otherwise(F.col("p")).alias("p")), "evidence")
+    evidence = written(text_evidence(rows, weights), "evidence")
     sites = small_or_shuffled(written(site_quality(evidence), "sites"))
     site_rate = (F.col("total") - F.col("p") + F.col("strength") * F.col("host_rate")) / (F.col("n") - 1 + F.col("strength"))
     joined = evidence.join(sites, ["host", "path"]).withColumn("site_rate", site_rate)
