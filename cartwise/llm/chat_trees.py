@@ -58,31 +58,34 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     known = messages.select("tree", F.col("message").alias("parent")).distinct()
     nodes = messages.select("tree", "message", F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), "parent")
-    rooted = nodes.alias("n").join(known.alias("up"), at("tree", "tree") & (F.col("n.parent") == F.col("up.parent")), "left")
-    step = written(rooted.select("n.tree", "n.message", "n.total", F.lit(1).cast("bigint").alias("depth"),
+    linked = nodes.alias("n").join(known.alias("up"), at("tree", "tree") & (F.col("n.parent") == F.col("up.parent")), "left")
+    step = written(linked.select("n.tree", "n.message", "n.total", F.lit(1).cast("bigint").alias("depth"),
                                  F.col("up.parent").alias("up")), "reply-steps")
-    rounds, unfinished = [step], step.where("up is not null").count()
+    # Only messages that have not reached their root take part in a further round.
+    rounds, rooted, unfinished = [step], step.where("up is null"), step.where("up is not null").count()
     while unfinished:
-        both = step.alias("n").join(step.alias("up"), at("tree", "tree") & (F.col("n.up") == F.col("up.message")), "left")
+        climbing = step.where("up is not null")
+        both = climbing.alias("n").join(rooted.union(climbing).alias("up"), at("tree", "tree") & (F.col("n.up") == F.col("up.message")))
         step = written(both.select(
-            "n.tree", "n.message", (F.col("n.total") + F.coalesce("up.total", F.lit(0.0))).alias("total"),
-            (F.col("n.depth") + F.coalesce("up.depth", F.lit(0))).alias("depth"), F.col("up.up").alias("up")), "reply-steps")
+            "n.tree", "n.message", (F.col("n.total") + F.col("up.total")).alias("total"),
+            (F.col("n.depth") + F.col("up.depth")).alias("depth"), F.col("up.up").alias("up")), "reply-steps")
         rounds.append(step)
+        rooted = rooted.union(step.where("up is null"))
         before, unfinished = unfinished, step.where("up is not null").count()
         if before == unfinished:
             break
     replied = messages.where("parent is not null").select("tree", F.col("parent").alias("message")).distinct()
-    leaves = step.where("up is null").alias("n").join(
+    leaves = rooted.alias("n").join(
         replied.alias("up"), at("tree", "tree") & at("message", "message"), "left_anti")
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "message")
     chosen = leaves.withColumn("path", F.row_number().over(rank)).where(F.col("path") <= branches)
-    paths = chosen.select("tree", "path", F.col("depth").alias("position"), "message")
+    paths = written(chosen.select("tree", "path", F.col("depth").alias("position"), "message"), "reply-paths")
     # A message's ancestor 2^k steps up is what round k holds; each round doubles the paths' known part.
     for k in range(len(rounds) - 1, -1, -1):
         jump = rounds[k].where("up is not null")
         higher = paths.alias("n").join(jump.alias("up"), at("tree", "tree") & at("message", "message")).select(
             "n.tree", "n.path", (F.col("n.position") - F.lit(1 << k)).alias("position"), F.col("up.up").alias("message"))
-        paths = written(paths.union(higher), "reply-paths")
+        paths = paths.union(written(higher, "reply-paths"))
     return paths
 
 
