@@ -1,9 +1,10 @@
 """Find documents that hold benchmark questions, also with their numbers, names or units changed.
 
 Texts become templates: every number, unit and name is replaced by a placeholder
-of its type.  Windows of eight template words are joined by their hashes.  A
-question counts as found if most of its windows occur in the document and the
-values in its slots were exchanged consistently, one new value for each old one.
+of its type.  Windows of eight template words are joined by their hashes, in a
+form that ignores capitals and in two that tell names by them.  A question counts
+as found if most of its windows occur in the document and the values in its slots
+were exchanged consistently, one new value for each old one.
 """
 
 from __future__ import annotations
@@ -32,29 +33,111 @@ UNITS = (
 
 
 def raw_words(text: Column) -> Column:
-    """Runs of letters and digits; a capital that only opens a sentence is marked by ``^``."""
+    """Runs of letters and digits; a capital that opens a sentence is marked by ``^``."""
     opened = F.regexp_replace(F.coalesce(text, F.lit("")), r"(^|[.!?:;\n])([^\p{L}\p{N}^]*)(?=\p{Lu})", "$1$2 ^")
-    return F.filter(F.split(opened, r"[^\p{L}\p{N}^]+"), lambda w: w != "")
+    return F.filter(F.split(opened, r"[^\p{L}\p{N}^]+"), lambda w: (w != "") & (w != "^"))
 
 
-def template_word(word: Column) -> Column:
-    """The placeholder of a number, unit or name; any other word in lower case."""
-    first, lower = F.substring(word, 1, 1), F.lower(word)
-    return (F.when(first == "^", F.substring(lower, 2, 1 << 30))
-            .when(first.between("0", "9"), F.lit(NUMBER))
-            .when(lower.isin(*UNITS), F.lit(UNIT))
-            .when((first != F.lower(first)) & (F.length(word) > 1) & (word != F.upper(word)), F.lit(NAME))
-            .otherwise(lower))
+def plain_word(word: Column) -> Column:
+    """The word in lower case and without its mark."""
+    return F.when(word.startswith("^"), F.substring(F.lower(word), 2, 1 << 30)).otherwise(F.lower(word))
 
 
-def _windows(template: Column) -> Column:
-    """Hash of the window that starts at each word; null for a text of fewer words."""
-    starts = F.sequence(F.lit(1), F.size(template) - (WINDOW_WORDS - 1))
-    return F.when(F.size(template) >= WINDOW_WORDS, F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, WINDOW_WORDS))))
+def uncased_word(plain: Column) -> Column:
+    """The placeholder of a number or unit; any other word as it is."""
+    return F.when((plain >= "0") & (plain < ":"), F.lit(NUMBER)).when(plain.isin(*UNITS), F.lit(UNIT)).otherwise(plain)
 
 
-def _exploded(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.select(*keys, F.posexplode(_windows(F.col("template"))).alias("at", "window"))
+def _capital(word: Column, plain: Column) -> Column:
+    """2 for a word that a capital inside a sentence shows to be a name, 1 if the capital may only open one, else 0."""
+    opens = word.startswith("^")
+    name = (F.substring(word, 1, 1) != F.substring(plain, 1, 1)) & (F.length(plain) > 1) & (word != F.upper(word))
+    return F.when(word == plain, 0).when(name & ~uncased_word(plain).startswith("#"), F.when(opens, 1).otherwise(2)).otherwise(0)
+
+
+def _with_forms(rows: DataFrame) -> DataFrame:
+    """Add ``plain``, ``uncased``, ``capital`` and ``hashes`` of every word in the column words."""
+    rows = rows.withColumn("plain", F.transform("words", plain_word))
+    rows = rows.withColumn("uncased", F.transform("plain", uncased_word)).withColumn("capital", F.zip_with("words", "plain", _capital))
+    return rows.withColumn("hashes", F.transform("uncased", lambda w: F.xxhash64(w)))
+
+
+def _windows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hashes of the windows that start ``at`` each word, in each of the three forms.
+
+    The first form ignores capitals, the second takes capitals inside sentences as
+    names, and the third those that open a sentence as well.
+    """
+    count = F.size("hashes") - (WINDOW_WORDS - 1)
+    rows = rows.where(F.size("words") >= WINDOW_WORDS).select(*keys, count.alias("n"), "hashes", *(
+        F.zip_with("hashes", "capital", lambda h, c: F.when(c >= least, F.xxhash64(F.lit(NAME))).otherwise(h)).alias(name)
+        for least, name in ((2, "inner"), (1, "named"))))
+    # Each form is named twice, or Spark would compute it anew for every window.
+    forms = F.concat(*(F.transform(F.sequence(F.lit(1), F.size(form) - (WINDOW_WORDS - 1)),
+                                   lambda i: F.xxhash64(F.slice(F.col(form), i, WINDOW_WORDS)))
+                       for form in ("hashes", "inner", "named")))
+    return rows.select(*keys, "n", F.posexplode(forms).alias("at", "window")).select(
+        *keys, (F.col("at") % F.col("n")).alias("at"), "window")
+
+
+def _leaks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
+    """Hash of each text in ``texts`` that holds an item, with the item, ``coverage`` and ``changed_slots``."""
+    items = _with_forms(benchmark.select(F.col(item_col).alias("item"), raw_words(F.col(item_text_col)).alias("words")).distinct())
+    literal = F.zip_with("uncased", "capital", lambda w, c: ~w.startswith("#") & (c < 2))
+    windows = _windows(items.withColumn("literal", literal), "item", "words", "literal")
+    usable = F.size(F.filter(F.slice("literal", F.col("at") + 1, WINDOW_WORDS), lambda x: x)) >= LITERAL_WORDS
+    windows = windows.where(usable).select("item", F.xxhash64("words").alias("version"), F.col("at").alias("item_at"), "window")
+    windows = written(windows.distinct(), "benchmark-windows")
+    sizes = windows.groupBy("item", "version").agg(F.count_distinct("item_at").alias("n_windows"))
+    slot = F.zip_with("uncased", "capital", lambda w, c: w.startswith("#") | (c > 0))
+    items = items.select("item", F.xxhash64("words").alias("version"), F.transform("words", plain_word).alias("item_words"),
+                         slot.alias("slot")).join(sizes, ["item", "version"])
+    items = small_or_shuffled(written(items, "benchmark-items"))
+
+    wanted = small_or_shuffled(windows.select("window").distinct())
+    hits = _windows(_with_forms(texts.select("hash", raw_words(F.col("text")).alias("words"))), "hash")
+    hits = written(hits.join(wanted, "window", "left_semi").distinct(), "benchmark-hits")
+    runs = hits.join(small_or_shuffled(windows), "window").groupBy(
+        "hash", "item", "version", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("found_at"))
+    runs = written(runs, "benchmark-runs")
+
+    # Each run of an item next to the words that the text holds in its place.
+    held = small_or_shuffled(runs.select("hash").distinct())
+    words = texts.join(held, "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text")).select(
+        "hash", F.transform(raw_words(F.col("text")), plain_word).alias("words"))
+    spans = runs.join(items.select("item", "version", F.size("item_words").alias("n")), ["item", "version"]).groupBy("hash").agg(
+        F.collect_list(F.struct("item", "version", "shift", "found_at", "n")).alias("spans"))
+    beside = F.transform("spans", lambda s: F.struct(s.item.alias("item"), s.version.alias("version"), s["shift"].alias("shift"), s.found_at.alias("found_at"), F.concat(
+        F.array_repeat(F.lit(""), F.greatest(-s["shift"], F.lit(0))),
+        F.slice("words", F.greatest(s["shift"], F.lit(0)) + 1, s.n + F.least(s["shift"], F.lit(0)))).alias("part")))
+    runs = words.join(spans, "hash").select("hash", F.explode(beside).alias("s")).select("hash", "s.*").join(items, ["item", "version"])
+    places = F.flatten(F.transform("found_at", lambda a: F.sequence(a, F.least(a + (WINDOW_WORDS - 1), F.size("item_words") - 1))))
+    slots = F.transform(F.filter(places, lambda p: F.get("slot", p)),
+                        lambda p: F.struct(F.get("item_words", p).alias("old"), F.get("part", p).alias("new")))
+    runs = written(runs.select("hash", "item", "version", "shift", "found_at", "n_windows", slots.alias("slots")), "benchmark-parts")
+
+    key = ["hash", "item", "version"]
+    coverage = F.size(F.array_distinct(F.flatten(F.collect_list("found_at")))) / F.first("n_windows")
+    likely = runs.groupBy(*key).agg(coverage.alias("coverage")).where(F.col("coverage") >= COVERED)
+    parts = runs.join(likely.select(*key), key)
+    covered = parts.groupBy(*key).agg(coverage.alias("coverage"))
+    values = parts.select(*key, F.explode("slots").alias("s")).groupBy(*key, "s.old", "s.new").count().groupBy(*key, "old").agg(
+        F.max_by("new", F.struct("count", "new")).alias("new"), F.max("count").alias("agree"), F.sum("count").alias("all"))
+    checked = values.groupBy(*key).agg(F.sum("agree").alias("agree"), F.sum("all").alias("all"),
+                                       F.count_if(F.col("old") != F.col("new")).alias("changed_slots"))
+    found = covered.join(checked, key, "left").where(
+        (F.col("coverage") >= COVERED) & (F.col("all").isNull() | (F.col("agree") >= CONSISTENT * F.col("all"))))
+    return _closest(found.withColumn("changed_slots", F.coalesce("changed_slots", F.lit(0))), "hash", "item")
+
+
+def _closest(found: DataFrame, *keys: str) -> DataFrame:
+    """For each key the row of the highest coverage, and of these the one with the fewest changes."""
+    best = F.max_by(F.struct("coverage", "changed_slots"), F.struct("coverage", -F.col("changed_slots")))
+    return found.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+
+
+def _hashed(docs: DataFrame, text_col: str) -> Column:
+    return F.xxhash64(F.col(text_col).cast("string"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -66,42 +149,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     match nothing.  ``coverage`` is the share of the item's windows that occur in
     the document, and ``changed_slots`` counts slot values that the document replaces.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), raw_words(F.col(item_text_col)).alias("item_words")).distinct()
-    items = items.withColumn("template", F.transform("item_words", template_word))
-    windows = _exploded(items, "item", "item_words", "template")
-    literal = F.size(F.filter(F.slice(F.col("template"), F.col("at") + 1, WINDOW_WORDS), lambda w: ~w.startswith("#")))
-    windows = windows.where(literal >= LITERAL_WORDS).select(
-        "item", "window", F.col("at").alias("item_at"), F.slice("item_words", F.col("at") + 1, WINDOW_WORDS).alias("item_part"))
-    windows = written(windows, "benchmark-windows")
-    sizes = windows.groupBy("item").agg(F.count_distinct("item_at").alias("n_windows"))
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    wanted = small_or_shuffled(windows.select("window").distinct())
-    template = F.transform(raw_words(F.col("text")), template_word)
-    hits = _exploded(texts.select("id", template.alias("template")), "id").join(wanted, "window", "left_semi")
-    hits = written(hits.distinct(), "benchmark-hits").join(small_or_shuffled(windows), "window")
-    found = hits.groupBy("id", "item").agg(F.count_distinct("item_at").alias("n_found")).join(sizes, "item")
-    found = written(found.withColumn("coverage", F.col("n_found") / F.col("n_windows")).where(F.col("coverage") >= COVERED),
-                    "benchmark-candidates")
-
-    # The words that the candidates hold in the matched windows, next to those of the item.
-    named = small_or_shuffled(found.select("id").distinct())
-    words = texts.join(named, "id", "left_semi").select("id", raw_words(F.col("text")).alias("words"))
-    spans = hits.join(found.select("id", "item"), ["id", "item"]).groupBy("id").agg(
-        F.collect_set(F.struct("item", "at", "item_part")).alias("spans"))
-    slots = words.join(spans, "id").select("id", "words", F.explode("spans").alias("s")) \
-        .select("id", "s.item", F.explode(F.arrays_zip(
-            F.col("s.item_part").alias("old"), F.slice(F.col("words"), F.col("s.at") + 1, WINDOW_WORDS).alias("new"))).alias("p"))
-    slots = slots.where(template_word(F.col("p.old")).startswith("#")).select(
-        "id", "item", F.lower("p.old").alias("old"), F.lower("p.new").alias("new"))
-    values = slots.groupBy("id", "item", "old", "new").count().groupBy("id", "item", "old").agg(
-        F.max_by("new", F.struct("count", "new")).alias("new"), F.max("count").alias("agree"), F.sum("count").alias("all"))
-    checked = values.groupBy("id", "item").agg(F.sum("agree").alias("agree"), F.sum("all").alias("all"),
-                                               F.count_if(F.col("old") != F.col("new")).alias("changed_slots"))
-    result = found.join(checked, ["id", "item"], "left").where(
-        F.col("all").isNull() | (F.col("agree") >= CONSISTENT * F.col("all")))
-    return result.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage",
-                         F.coalesce("changed_slots", F.lit(0)).alias("changed_slots"))
+    texts = docs.select(F.col(id_col).alias("id"), _hashed(docs, text_col).alias("hash"), F.col(text_col).cast("string").alias("text"))
+    found = written(_leaks(texts.drop("id"), benchmark, item_col, item_text_col), "benchmark-leaks")
+    found = _closest(texts.select("id", "hash").join(small_or_shuffled(found), "hash"), "id", "item")
+    return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "changed_slots")
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",

@@ -129,6 +129,22 @@ def test_changed_questions_are_found(spark):
     assert {2, 3, 4} <= {r["doc_id"] for r in kept.collect()} and kept.columns == docs.columns
 
 
+TOM = "Tom has 12 apples. Tom gives Anna 5 apples. How many apples does Tom have left?"
+
+
+def leaks(spark, texts, items=(TOM,)):
+    """Documents that hold each of the made-up items, by their numbers."""
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]): r for r in decontamination.find_benchmark_items(frame(spark, texts), items).collect()}
+
+
+def test_questions_are_found_whatever_their_case_and_punctuation(spark):
+    # Made-up copies; in the last one another name opens the sentences.
+    found = leaks(spark, [TOM.title(), TOM.upper(), TOM.replace(".", ""), TOM.replace("Tom", "Ben"), words(40)])
+    assert {d for d, _ in found} == {0, 1, 2, 3}
+    assert [found[i, 0]["changed_slots"] for i in range(4)] == [0, 0, 0, 1]
+
+
 # Mixing and sharding --------------------------------------------------------------------------
 
 def test_poisson_quantiles(spark):
