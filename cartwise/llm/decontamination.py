@@ -4,7 +4,8 @@ Texts become templates: every number, unit and name is replaced by a placeholder
 of its type.  Windows of eight template words are joined by their hashes, in a
 form that ignores capitals and in two that tell names by them.  A question counts
 as found if most of its windows occur in the document and the values in its slots
-were exchanged consistently, one new value for each old one.
+were exchanged consistently, one new value for each old one.  Each occurrence in a
+document is judged for itself.
 """
 
 from __future__ import annotations
@@ -107,19 +108,26 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col:
         "hash", F.transform(raw_words(F.col("text")), plain_word).alias("words"))
     spans = runs.join(items.select("item", "version", F.size("item_words").alias("n")), ["item", "version"]).groupBy("hash").agg(
         F.collect_list(F.struct("item", "version", "shift", "found_at", "n")).alias("spans"))
-    beside = F.transform("spans", lambda s: F.struct(s.item.alias("item"), s.version.alias("version"), s["shift"].alias("shift"), s.found_at.alias("found_at"), F.concat(
+    beside = F.transform("spans", lambda s: s.withField("part", F.concat(
         F.array_repeat(F.lit(""), F.greatest(-s["shift"], F.lit(0))),
-        F.slice("words", F.greatest(s["shift"], F.lit(0)) + 1, s.n + F.least(s["shift"], F.lit(0)))).alias("part")))
+        F.slice("words", F.greatest(s["shift"], F.lit(0)) + 1, s["n"] + F.least(s["shift"], F.lit(0))))))
     runs = words.join(spans, "hash").select("hash", F.explode(beside).alias("s")).select("hash", "s.*").join(items, ["item", "version"])
     places = F.flatten(F.transform("found_at", lambda a: F.sequence(a, F.least(a + (WINDOW_WORDS - 1), F.size("item_words") - 1))))
     slots = F.transform(F.filter(places, lambda p: F.get("slot", p)),
                         lambda p: F.struct(F.get("item_words", p).alias("old"), F.get("part", p).alias("new")))
-    runs = written(runs.select("hash", "item", "version", "shift", "found_at", "n_windows", slots.alias("slots")), "benchmark-parts")
+    runs = written(runs.select("hash", "item", "version", "shift", "found_at", "n_windows",
+                               F.size("item_words").alias("n_words"), slots.alias("slots")), "benchmark-parts")
 
     key = ["hash", "item", "version"]
     coverage = F.size(F.array_distinct(F.flatten(F.collect_list("found_at")))) / F.first("n_windows")
     likely = runs.groupBy(*key).agg(coverage.alias("coverage")).where(F.col("coverage") >= COVERED)
-    parts = runs.join(likely.select(*key), key)
+    # An occurrence is one run alone, the runs within an item's length (the copy has words
+    # added or missing), or all runs of the text (the copy is in pieces).
+    near = F.floor(F.col("shift") * 2 / F.col("n_words"))
+    occurrence = F.array(*(F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in (
+        ("all", F.lit(0)), ("run", F.col("shift")), ("near", near), ("near", near - 1))))
+    parts = runs.join(likely.select(*key), key).withColumn("occurrence", F.explode(occurrence))
+    key = [*key, "occurrence"]
     covered = parts.groupBy(*key).agg(coverage.alias("coverage"))
     values = parts.select(*key, F.explode("slots").alias("s")).groupBy(*key, "s.old", "s.new").count().groupBy(*key, "old").agg(
         F.max_by("new", F.struct("count", "new")).alias("new"), F.max("count").alias("agree"), F.sum("count").alias("all"))

@@ -145,6 +145,12 @@ def test_questions_are_found_whatever_their_case_and_punctuation(spark):
     assert [found[i, 0]["changed_slots"] for i in range(4)] == [0, 0, 0, 1]
 
 
+def test_a_question_next_to_its_variants_is_found(spark):
+    # A made-up exercise sheet: the question and two copies with other numbers.
+    sheet = [TOM, TOM.replace("12", "30").replace("5", "8"), TOM.replace("12", "41").replace("5", "17").replace("Anna", "Eve")]
+    assert leaks(spark, [" ".join(sheet)])[0, 0]["changed_slots"] == 0
+
+
 # Mixing and sharding --------------------------------------------------------------------------
 
 def test_poisson_quantiles(spark):
