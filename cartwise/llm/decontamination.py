@@ -5,7 +5,8 @@ of its type.  Windows of eight template words are joined by their hashes, in a
 form that ignores capitals and in two that tell names by them.  A question counts
 as found if most of its windows occur in the document and the values in its slots
 were exchanged consistently, one new value for each old one.  Each occurrence in a
-document is judged for itself.
+document is judged for itself.  Thirteen words in a row that are taken over word for
+word count as well, however long the question is.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ WINDOW_WORDS = 8
 # Words of a window that must be literal: windows of placeholders alone occur everywhere.
 LITERAL_WORDS = 4
 COVERED = 0.6
+# As many words in a row, taken over word for word, are a quotation whatever their share of the item.
+QUOTED_WORDS = 13
 CONSISTENT = 0.8
 
 NUMBER, UNIT, NAME = "#number", "#unit", "#name"
@@ -115,12 +118,14 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col:
     places = F.flatten(F.transform("found_at", lambda a: F.sequence(a, F.least(a + (WINDOW_WORDS - 1), F.size("item_words") - 1))))
     slots = F.transform(F.filter(places, lambda p: F.get("slot", p)),
                         lambda p: F.struct(F.get("item_words", p).alias("old"), F.get("part", p).alias("new")))
-    runs = written(runs.select("hash", "item", "version", "shift", "found_at", "n_windows",
+    same = F.array_join(F.zip_with("item_words", "part", lambda a, b: F.when(a == b, "=").otherwise("-")), "")
+    runs = written(runs.select("hash", "item", "version", "shift", "found_at", "n_windows", same.contains("=" * QUOTED_WORDS).alias("quoted"),
                                F.size("item_words").alias("n_words"), slots.alias("slots")), "benchmark-parts")
 
     key = ["hash", "item", "version"]
     coverage = F.size(F.array_distinct(F.flatten(F.collect_list("found_at")))) / F.first("n_windows")
-    likely = runs.groupBy(*key).agg(coverage.alias("coverage")).where(F.col("coverage") >= COVERED)
+    covered = [coverage.alias("coverage"), F.bool_or("quoted").alias("quoted")]
+    likely = runs.groupBy(*key).agg(*covered).where(F.col("quoted") | (F.col("coverage") >= COVERED))
     # An occurrence is one run alone, the runs within an item's length (the copy has words
     # added or missing), or all runs of the text (the copy is in pieces).
     near = F.floor(F.col("shift") * 2 / F.col("n_words"))
@@ -128,13 +133,13 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col:
         ("all", F.lit(0)), ("run", F.col("shift")), ("near", near), ("near", near - 1))))
     parts = runs.join(likely.select(*key), key).withColumn("occurrence", F.explode(occurrence))
     key = [*key, "occurrence"]
-    covered = parts.groupBy(*key).agg(coverage.alias("coverage"))
+    found = parts.groupBy(*key).agg(*covered)
     values = parts.select(*key, F.explode("slots").alias("s")).groupBy(*key, "s.old", "s.new").count().groupBy(*key, "old").agg(
         F.max_by("new", F.struct("count", "new")).alias("new"), F.max("count").alias("agree"), F.sum("count").alias("all"))
     checked = values.groupBy(*key).agg(F.sum("agree").alias("agree"), F.sum("all").alias("all"),
                                        F.count_if(F.col("old") != F.col("new")).alias("changed_slots"))
-    found = covered.join(checked, key, "left").where(
-        (F.col("coverage") >= COVERED) & (F.col("all").isNull() | (F.col("agree") >= CONSISTENT * F.col("all"))))
+    consistent = F.col("all").isNull() | (F.col("agree") >= CONSISTENT * F.col("all"))
+    found = found.join(checked, key, "left").where(F.col("quoted") | ((F.col("coverage") >= COVERED) & consistent))
     return _closest(found.withColumn("changed_slots", F.coalesce("changed_slots", F.lit(0))), "hash", "item")
 
 

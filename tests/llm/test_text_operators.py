@@ -151,6 +151,10 @@ def test_a_question_next_to_its_variants_is_found(spark):
     assert leaks(spark, [" ".join(sheet)])[0, 0]["changed_slots"] == 0
 
 
+def test_half_a_passage_is_found(spark):
+    assert set(leaks(spark, [words(20) + " and more", words(12) + " and more"], [words(60)])) == {(0, 0)}
+
+
 # Mixing and sharding --------------------------------------------------------------------------
 
 def test_poisson_quantiles(spark):
