@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id.  Every 50-byte string is dealt to a bucket by the smallest hash among
-its 8-byte grams, so equal strings meet, and neighbours that share the gram travel
+its 8-byte grams, leaving out those too common for one bucket, so equal strings meet, and neighbours that share the gram travel
 as one stretch of text.  In a bucket, strings get names as in a difference-cover
 suffix sort: names of triples, of triples of those names, and again, until two
 overlapping names cover 50 bytes.  Sorting the names puts equal strings side by
@@ -23,8 +23,11 @@ LENGTH, GRAM = 50, 8
 # Text that a bucket receives on average; stretches overlap, so it is 3.2 times the text dealt.
 BUCKET_BYTES = 4 << 20
 CHUNK_BYTES = 3 << 20
+# One document in so many is read to find the grams that would overfill a bucket.
+COUNTED = 16
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _HITS = [("id", pa.int64()), ("key", pa.int32()), ("start", pa.int64()), ("stop", pa.int64())]
 
 
@@ -33,15 +36,27 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _smallest_grams(raw: bytes, slice_bytes: int = 1 << 15) -> np.ndarray:
-    """For every start of a 50-byte string, the smallest hash of its grams."""
+def _smallest_grams(raw: bytes, common: np.ndarray, slice_bytes: int = 1 << 15) -> np.ndarray:
+    """For every start of a 50-byte string, the smallest hash of its grams that are not common.
+
+    A string of common grams alone has its own name instead.
+    """
     last = len(raw) - LENGTH + 1
-    return np.concatenate([_slice_grams(raw, a, min(slice_bytes, last - a)) for a in range(0, last, slice_bytes)])
+    least = np.concatenate([_slice_grams(raw, a, min(slice_bytes, last - a), common) for a in range(0, last, slice_bytes)])
+    if len(common) and (bare := np.flatnonzero(least == _NONE)).size:
+        least[bare] = window_names(np.frombuffer(raw, "u1"))[bare]
+    return least
 
 
-def _slice_grams(raw: bytes, at: int, strings: int) -> np.ndarray:
+def _slice_grams(raw: bytes, at: int, strings: int, common: np.ndarray) -> np.ndarray:
     n = strings + LENGTH - GRAM
     least = _spread(_spread(np.ndarray((n,), "<u8", raw, at, (1,)) * _A))
+    if len(common):
+        # Few grams share their last bits with a common one, and only those are looked up.
+        marked = np.zeros(1 << 16, bool)
+        marked[common & np.uint64(0xFFFF)] = True
+        maybe = np.flatnonzero(marked[least & np.uint64(0xFFFF)])
+        least[maybe[np.isin(least[maybe], common)]] = _NONE
     width, reach = LENGTH - GRAM + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -70,9 +85,9 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def _stretches(raw: bytes, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+def _stretches(raw: bytes, begins: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Document number, first and last string start, and gram hash of every stretch."""
-    least = _smallest_grams(raw)
+    least = _smallest_grams(raw, common)
     long = np.flatnonzero(sizes >= LENGTH)
     counts = sizes[long] - LENGTH + 1
     at, owner = _ranges(begins[long], counts), np.repeat(long, counts)
@@ -82,7 +97,7 @@ def _stretches(raw: bytes, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.nd
     return owner[new], at[new], at[last], gram[new]
 
 
-def _deal(n_buckets: int):
+def _deal(n_buckets: int, common: np.ndarray):
     """Documents to stretches, packed for each bucket.
 
     A stretch that an earlier document of the same chunk holds is decided here;
@@ -99,7 +114,7 @@ def _deal(n_buckets: int):
             if not (sizes >= LENGTH).any():
                 continue
             begins = np.cumsum(sizes) - sizes
-            owner, first, last, gram = _stretches(raw, begins, sizes)
+            owner, first, last, gram = _stretches(raw, begins, sizes, common)
             seen: dict[bytes, int] = {}
             pieces = [raw[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
             earliest = np.array([seen.setdefault(p, i) for i, p in enumerate(pieces)], "i8")
@@ -126,6 +141,34 @@ def _deal(n_buckets: int):
     return deal
 
 
+def _weigh(common: np.ndarray):
+    """Documents to the bytes that each gram's stretches take."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, texts in _chunked(batches):
+            sizes = np.array([len(t) for t in texts], "i8")
+            _, first, last, gram = _stretches(b"".join(texts), np.cumsum(sizes) - sizes, sizes, common)
+            grams, which = np.unique(gram, return_inverse=True)
+            taken = np.bincount(which, last - first + LENGTH).astype("i8")
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view("i8")), pa.array(taken)], ["gram", "n_bytes"])
+    return weigh
+
+
+def common_grams(long: DataFrame) -> np.ndarray:
+    """Hashes of the grams whose strings would overfill a bucket, estimated on a part of the documents.
+
+    Without them strings go by their next smallest gram, which may become too common in turn.
+    """
+    part = long.where(F.pmod(F.xxhash64("id"), F.lit(COUNTED)) == 0)
+    common = np.zeros(0, "u8")
+    while True:
+        weights = part.mapInArrow(_weigh(common), "gram bigint, n_bytes bigint").groupBy("gram").agg(F.sum("n_bytes").alias("n_bytes"))
+        heavy = weights.where(F.col("n_bytes") * COUNTED > BUCKET_BYTES).select("gram").collect()
+        more = np.union1d(common, np.array([r[0] for r in heavy], "i8").view("u8"))
+        if len(more) == len(common):
+            return common
+        common = more
+
+
 def _packed(buckets: list[int], heads: list[bytes], bodies: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(buckets, pa.int64()), pa.array(heads, pa.binary()), pa.array(bodies, pa.binary())], ["bucket", "head", "body"])
@@ -233,7 +276,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     n_buckets = int(size * 3.2 / BUCKET_BYTES) + 1
     long = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    dealt = long.mapInArrow(_deal(n_buckets), "bucket bigint, head binary, body binary")
+    common = common_grams(long)
+    dealt = long.mapInArrow(_deal(n_buckets, common), "bucket bigint, head binary, body binary")
     kind = "id bigint, key int, start bigint, stop bigint"
     found = dealt.groupBy("bucket").applyInArrow(_match, kind)
     spans = found.groupBy("id", "key").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))

@@ -317,6 +317,24 @@ def test_every_repeated_byte_goes(spark):
 
 # Quality --------------------------------------------------------------------------------------------
 
+def test_common_grams_do_not_fill_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(repeated_passages, "COUNTED", 1)
+    rng = np.random.default_rng(3)
+    texts = ["".join(f"{rng.integers(1 << 60):020d} some words of every page " for _ in range(20)) for _ in range(200)]
+    long = frame(spark, texts).select(F.col("doc_id").alias("id"), F.lit(0).alias("key"), F.encode("text", "utf-8").alias("text"))
+    common = repeated_passages.common_grams(long)
+    raw = "".join(texts).encode()
+
+    def largest(common):
+        return np.unique(repeated_passages._smallest_grams(raw, common), return_counts=True)[1].max()
+
+    assert len(common) and largest(common) < largest(common[:0]) / 10
+    docs = frame(spark, [*texts, texts[0]])
+    left = {r["doc_id"]: bytes(r["kept"]) for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert left[200] == b"" and left[0] == texts[0].encode()
+
+
 def test_sites_inform_the_quality_of_their_documents(spark):
     rows = []
     for i in range(400):
