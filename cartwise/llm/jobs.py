@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import (chat_trees, decontamination, language_id, mixing, near_duplicates, quality, repeated_passages,
-                          sharding, token_codes, vector_search)
+from cartwise.llm import (chat_trees, decontamination, language_id, mixing, near_duplicates, periodic_runs, quality,
+                          repeated_passages, sharding, simhash, token_codes, vector_search)
 from cartwise.llm.frames import work_folder, written
 from cartwise.sources.tables import table_path
 
@@ -94,3 +94,24 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def digested_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all runs and of the text
+    without them."""
+    found = periodic_runs.collapse_runs(docs)
+    # Of equally long runs the first, and of these the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("less"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.less")).alias("period"),
+        F.expr("1000 * longest.length div -longest.less").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"))
+
+
+def fingerprint_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document in hexadecimal, and the smallest document it is linked to."""
+    found = simhash.simhash_classes(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
