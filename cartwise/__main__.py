@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cartwise.plans import activity, approx, demographics, features, ingest, leaderboards, modeling, packing
+from cartwise.plans import activity, approx, demographics, features, ingest, leaderboards, modeling, packing, recommend, retention
 
-PLAN_MODULES = (leaderboards, demographics, activity, features, packing, ingest, approx, modeling)
+PLAN_MODULES = (leaderboards, demographics, activity, features, packing, ingest, approx, modeling, recommend, retention)
 
 
 def available_jobs() -> dict:

@@ -65,3 +65,14 @@ def log_of_pairs(log: DataFrame, pairs: DataFrame, salts: int = LOG_SALTS) -> Da
     """Log rows whose (user_id, seller_id) is one of the pairs' keys (salted semi join)."""
     keys = pairs.select("user_id", F.col("merchant_id").alias("seller_id"))
     return salted_semi_join(log, keys, ["user_id", "seller_id"], salts)
+
+
+def salted_left_join(rows: DataFrame, values: DataFrame, on: list[str], salts: int = LOG_SALTS,
+                     salt_from: str = "log_seq") -> DataFrame:
+    """Every row with the values of its key, or NULLs, spread by a salt like :func:`salted_semi_join`.
+
+    ``values`` holds each key once and is repeated once per salt value, so it should be far smaller than the rows.
+    """
+    salted_values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.coalesce(F.col(salt_from), F.lit(0)), F.lit(salts)).cast("int"))
+    return salted.join(salted_values, [*on, "salt"], "left").drop("salt")

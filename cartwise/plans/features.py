@@ -9,11 +9,14 @@ listed pairs, spread by the item so that a busy pair meets many tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise import schemas
+from cartwise.functions.columns import safe_ratio
 from cartwise.operators.aggregates import fine_activity, pair_activity, summed_activity
 from cartwise.operators.filters import drop_incomplete, unknown_to_null
 from cartwise.operators.joins import attach_activity, attach_profile, salted_semi_join
+from cartwise.session import materialize
 from cartwise.sources.tables import read_table
 
 FEATURE_COLUMNS = ["age_range", "gender", *schemas.ACTIVITY_COLUMNS]
@@ -48,6 +51,37 @@ def scoring_features(pairs: DataFrame, info: DataFrame, log: DataFrame) -> DataF
     return joined.select("user_id", "merchant_id", "prob", *FEATURE_COLUMNS)
 
 
+def pair_context_features(train: DataFrame, test: DataFrame, log: DataFrame) -> DataFrame:
+    """What each listed pair's user does in the whole shop, and how loyal its merchant's buyers are.
+
+    One row for each distinct pair of both lists.  Of the user: all rows, the purchases
+    and the merchants.  Of the merchant: its users, its buyers, and those who bought on two days or
+    more, also as a share of the buyers (NULL without buyers).  Every row of the log
+    counts, repeats included; counts are 0 where there are none.
+
+    The log is read once and reduced to one row for each of its pairs; each side is
+    summed up from these before it meets the listed pairs.
+    """
+    purchase = F.col("action_type") == schemas.PURCHASE
+    bought_on = F.when(purchase, F.col("time_stamp"))
+    pairs = materialize(log.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(purchase).alias("purchases"),
+        F.coalesce(F.min(bought_on) < F.max(bought_on), F.lit(False)).alias("repeated")))
+    users = pairs.where("user_id is not null").groupBy("user_id").agg(
+        F.sum("rows").alias("user_rows"), F.sum("purchases").alias("user_purchases"),
+        F.count("merchant_id").alias("user_merchants"))
+    known = pairs.where("merchant_id is not null and user_id is not null")
+    merchants = known.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("merchant_users"), F.count_if(F.col("purchases") > 0).alias("merchant_buyers"),
+        F.count_if("repeated").alias("merchant_repeat_buyers"))
+    keys = ["user_id", "merchant_id"]
+    listed = train.select(*keys).union(test.select(*keys)).distinct()
+    joined = listed.join(users, "user_id", "left").join(merchants, "merchant_id", "left")
+    counts = [*users.columns[1:], *merchants.columns[1:]]
+    return joined.select(*keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+                         safe_ratio("merchant_repeat_buyers", "merchant_buyers").alias("merchant_repeat_share"))
+
+
 # Jobs over a folder of tables --------------------------------------------------------------
 
 def pair_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +96,7 @@ def training_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scoring_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs, info, log = (read_table(spark, tables_dir, n) for n in ("test_pairs", "user_info", "user_log"))
     return scoring_features(pairs, info, log)
+
+
+def pair_context_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pair_context_features(*(read_table(spark, tables_dir, n) for n in ("train_pairs", "test_pairs", "user_log")))

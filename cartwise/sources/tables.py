@@ -42,10 +42,10 @@ def read_input(spark: SparkSession, paths: str | list[str], name: str, file_form
     if file_format == "parquet":
         return spark.read.schema(schema).parquet(*([paths] if isinstance(paths, str) else paths))
     if file_format == "csv":
-        from cartwise.sources.text import read_csv_typed, read_log_without_seq, read_packed_union
+        from cartwise.sources.text import number_log_lines, read_csv_typed, read_packed_union
         if name == "packed_log":
             return read_packed_union(spark, *([paths] if isinstance(paths, str) else paths))
         if name == "user_log" and "log_seq" not in spark.read.csv(paths, header=True).columns:
-            return read_log_without_seq(spark, paths)
+            return number_log_lines(spark, paths)
         return read_csv_typed(spark, paths, schema)
     raise ValueError(f"unknown file format {file_format!r}")

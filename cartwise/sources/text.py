@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise import schemas
+from cartwise.session import materialize
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], header: str | None = None) -> DataFrame:
@@ -61,25 +62,43 @@ def read_csv_strings(spark: SparkSession, paths: str | list[str], schema: T.Stru
     return reduce(DataFrame.union, parts)
 
 
-def read_log_without_seq(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """A log export that has no ``log_seq``; the rows are numbered in the order they stand in.
+def number_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A log export without ``log_seq``, its lines numbered from 1 in arrival order, without gaps.
 
-    Paths count in the order given.  A row's number grows with the place of its file split and
-    its place in the split, so it orders the rows of a file without being dense.
+    The files follow each other by name, and each has a header with the columns in its own
+    order; a file without a required column is an error.  Every other line is a row, repeated or empty ones
+    too; an empty or malformed field is NULL.  Header lines repeated among the rows are left out.
+
+    Each file piece that a task reads counts its lines.  A running sum over the pieces tells
+    where the numbers of each begin, so neither the number nor the size of the files matters.
     """
-    schema = T.StructType([f for f in schemas.USER_LOG.fields if f.name != "log_seq"])
-    parts = []
-    for i, path in enumerate([paths] if isinstance(paths, str) else paths):
-        raw = spark.read.csv(path, header=True, enforceSchema=False, mode="PERMISSIVE")
-        if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
-            raise ValueError(f"{path} has no column {', '.join(missing)}")
-        in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-        seq = F.lit(i << 48) + F.col("_metadata.file_block_start") + in_split
-        repeated = reduce(lambda a, b: a & b, [F.coalesce(F.col(f.name).isin(*raw.columns), F.lit(False)) for f in schema.fields])
-        numbered = raw.select(seq.alias("log_seq"), *[F.col(f.name) for f in schema.fields])
-        parts.append(numbered.where(~repeated))
-    rows = reduce(DataFrame.union, parts)
-    return rows.select("log_seq", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    columns = [f for f in schemas.USER_LOG.fields if f.name != "log_seq"]
+    names = F.array(*[F.lit(f.name) for f in columns])
+    piece = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin")]
+    fields = F.transform(F.split("value", ",", -1), lambda x: F.btrim(x, F.lit(' "')))
+    lines = spark.read.text(paths).select(*piece, F.monotonically_increasing_id().alias("at"), fields.alias("fields"))
+    # A line that names every column is a header; the first line of a file has to be one.
+    lines = materialize(lines.withColumn("is_header", F.size(F.array_intersect("fields", names)) == len(columns)))
+
+    pieces = lines.groupBy("file", "begin").agg(
+        F.min("at").alias("first"), F.count_if(~F.col("is_header")).alias("n"), F.min_by("fields", "at").alias("header"),
+        F.sort_array(F.collect_list(F.when(F.col("is_header"), F.col("at")))).alias("headers"))
+    pieces = materialize(pieces)
+    bad = pieces.where("begin = 0").select("file", F.array_except(names, "header").alias("missing")).where(F.size("missing") > 0)
+    for row in bad.take(1):
+        raise ValueError(f"{row['file']} has no column {', '.join(row['missing'])}")
+    # One row for each file piece, of which even a very large log has few.
+    earlier = Window.orderBy("file", "begin").rowsBetween(Window.unboundedPreceding, -1)
+    header = F.first("header").over(Window.partitionBy("file").orderBy("begin"))
+    pieces = pieces.select("file", "begin", "first", "headers", header.alias("header"),
+                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+
+    rows = lines.where(~F.col("is_header")).join(pieces, ["file", "begin"])
+    headers_before = F.size(F.filter("headers", lambda h: h < F.col("at")))
+    number = F.col("before") + F.col("at") - F.col("first") - headers_before + 1
+    return rows.select(number.alias("log_seq"), *[
+        F.get("fields", F.array_position("header", f.name).cast("int") - 1).try_cast(f.dataType).alias(f.name)
+        for f in columns])
 
 
 def read_csv_typed(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.plans import leaderboards as L
+from cartwise.sources.text import number_log_lines
 from cartwise.sources import sinks, tables, text
 from tests import fixtures
 
@@ -100,3 +101,41 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "log.csv").write_text("log_seq,user_id\n1,2\n")
     with pytest.raises(ValueError, match="item_id"):
         tables.read_input(spark, str(tmp_path / "log.csv"), "user_log", "csv")
+
+
+LOG_HEADER = "user_id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type"
+
+
+def made_up_lines(n):
+    """Made-up log lines; every seventh repeats another, and every eleventh is empty."""
+    return [",,,,,," if i % 11 == 0 else f"{i - i % 7},{i % 3},{i},100,,1111,2" for i in range(n)]
+
+
+@pytest.mark.parametrize("sizes, split_bytes", [([800], "1g"), ([800], "2k"), ([100] * 8, "1g"), ([0, 700, 1, 0, 99], "3k")])
+def test_log_lines_are_numbered_over_all_files(spark, tmp_path, sizes, split_bytes):
+    lines, at = made_up_lines(800), 0
+    columns = LOG_HEADER.split(",")
+    for i, n in enumerate(sizes):
+        some = [line.split(",") for line in lines[at:at + n]]
+        order = list(range(7)) if i % 2 == 0 else [6, 0, 5, 1, 4, 2, 3]
+        text = [[columns[j] for j in order], *([row[j] for j in order] for row in some)]
+        (tmp_path / f"log-{i}.csv").write_text("".join(",".join(row) + "\n" for row in text))
+        at += n
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = number_log_lines(spark, str(tmp_path))
+        got = sorted((tuple(r) for r in rows.collect()), key=lambda r: r[0])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = [(i + 1, *(int(x) if x else None for x in line.split(","))) for i, line in enumerate(lines)]
+    assert got == expected
+
+
+def test_repeated_headers_and_missing_columns_of_a_raw_log(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([LOG_HEADER, "1,2,3,4,5,1111,x", LOG_HEADER, "6,7,8,9,10,1111,1", ""]))
+    rows = sorted(tuple(r) for r in number_log_lines(spark, str(tmp_path)).collect())
+    assert rows == [(1, 1, 2, 3, 4, 5, 1111, None), (2, 6, 7, 8, 9, 10, 1111, 1)]
+    (tmp_path / "b.csv").write_text("user_id,item_id,cat_id,seller_id,brand_id,time_stamp\n1,2,3,4,5,6\n")
+    with pytest.raises(ValueError, match="b.csv has no column action_type"):
+        number_log_lines(spark, str(tmp_path))
