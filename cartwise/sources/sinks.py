@@ -8,6 +8,8 @@ distributed unless a single file is requested.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,31 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, columns: list
     if single_file:
         out = out.repartition(1)
     out.write.mode("overwrite").option("header", True).csv(path)
+
+
+def publish_text_files(lines: DataFrame, out_dir: str, name: str, order_by: str) -> None:
+    """Write the ``line`` column to one file ``<name>.txt`` for each value of ``name``, all together or not at all.
+
+    Meant for reports of a few lines.  They are written beside ``out_dir``, which must not
+    exist yet, and the finished folder is renamed to it in one step.  When
+    the run fails, what it wrote so far is removed.
+    """
+    spark = lines.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    target, staging = path(out_dir), path(f"{out_dir.rstrip('/')}.partial-{uuid.uuid4().hex[:12]}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(f"{out_dir} already exists")
+    try:
+        parts, ready = path(staging, "parts"), path(staging, "ready")
+        (lines.repartition(1).sortWithinPartitions(name, order_by).select(name, "line")
+         .write.partitionBy(name).text(parts.toString()))
+        files.mkdirs(ready)
+        for found in files.globStatus(path(parts, f"{name}=*/part-*")):
+            value = found.getPath().getParent().getName().split("=", 1)[1]
+            if not files.rename(found.getPath(), path(ready, f"{value}.txt")):
+                raise OSError(f"could not place {value}.txt")
+        if not files.rename(ready, target):
+            raise OSError(f"could not publish {out_dir}")
+    finally:
+        files.delete(staging, True)
