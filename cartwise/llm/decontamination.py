@@ -6,7 +6,8 @@ form that ignores capitals and in two that tell names by them.  A question count
 as found if most of its windows occur in the document and the values in its slots
 were exchanged consistently, one new value for each old one.  Each occurrence in a
 document is judged for itself.  Thirteen words in a row that are taken over word for
-word count as well, however long the question is.
+word count as well, however long the question is.  Questions too short or too full of
+numbers for such windows are found by all their words in a row.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ COVERED = 0.6
 # As many words in a row, taken over word for word, are a quotation whatever their share of the item.
 QUOTED_WORDS = 13
 CONSISTENT = 0.8
+# Shorter items are phrases that any text may hold.
+LEAST_WORDS = 4
 
 NUMBER, UNIT, NAME = "#number", "#unit", "#name"
 # Units that questions state quantities in.
@@ -72,16 +75,38 @@ def _windows(rows: DataFrame, *keys: str) -> DataFrame:
     The first form ignores capitals, the second takes capitals inside sentences as
     names, and the third those that open a sentence as well.
     """
-    count = F.size("hashes") - (WINDOW_WORDS - 1)
-    rows = rows.where(F.size("words") >= WINDOW_WORDS).select(*keys, count.alias("n"), "hashes", *(
+    rows = rows.where(F.size("words") >= WINDOW_WORDS).select(*keys, "hashes", *(
         F.zip_with("hashes", "capital", lambda h, c: F.when(c >= least, F.xxhash64(F.lit(NAME))).otherwise(h)).alias(name)
         for least, name in ((2, "inner"), (1, "named"))))
-    # Each form is named twice, or Spark would compute it anew for every window.
-    forms = F.concat(*(F.transform(F.sequence(F.lit(1), F.size(form) - (WINDOW_WORDS - 1)),
-                                   lambda i: F.xxhash64(F.slice(F.col(form), i, WINDOW_WORDS)))
-                       for form in ("hashes", "inner", "named")))
-    return rows.select(*keys, "n", F.posexplode(forms).alias("at", "window")).select(
-        *keys, (F.col("at") % F.col("n")).alias("at"), "window")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("hashes") - WINDOW_WORDS)).alias("at"))
+    rows = rows.select(*keys, "at", *(F.xxhash64(*(F.get(form, F.col("at") + i) for i in range(WINDOW_WORDS))).alias(form)
+                                      for form in ("hashes", "inner", "named")))
+    # Without a capital all forms are the same.
+    forms = F.when(F.col("named") == F.col("hashes"), F.array("hashes")).otherwise(F.array("hashes", "inner", "named"))
+    return rows.select(*keys, "at", F.explode(forms).alias("window"))
+
+
+def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Texts that hold all words of an item in a row, whatever their case: hash, item, ``coverage``, ``changed_slots``.
+
+    Both are texts of (hash, words) and items of (item, item_words) in lower case.  The
+    first words of an item, eight at most, lead to the places that are compared with all of it.
+    """
+    items = items.withColumn("n", F.least(F.size("item_words"), F.lit(WINDOW_WORDS)))
+    rows = texts.select("hash", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    places = None
+    for n in range(LEAST_WORDS, WINDOW_WORDS + 1):
+        openings = items.where(F.col("n") == n).select(
+            "item", "item_words", F.xxhash64(*(F.xxhash64(F.get("item_words", F.lit(i))) for i in range(n))).alias("opening"))
+        at = rows.where(F.size("hashes") >= n).select("hash", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - n)).alias("at"))
+        at = at.select("hash", "at", F.xxhash64(*(F.get("hashes", F.col("at") + i) for i in range(n))).alias("opening"))
+        if openings.head(1):
+            found = at.join(small_or_shuffled(openings), "opening").select("hash", "at", "item", "item_words")
+            places = found if places is None else places.union(found)
+    places = written(places, "item-openings")
+    same = F.slice("words", F.col("at") + 1, F.size("item_words")) == F.col("item_words")
+    return places.join(texts.dropDuplicates(["hash"]), "hash").where(same).select(
+        "hash", "item", F.lit(1.0).alias("coverage"), F.lit(0).cast("long").alias("changed_slots")).distinct()
 
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> DataFrame:
@@ -95,8 +120,10 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col:
     sizes = windows.groupBy("item", "version").agg(F.count_distinct("item_at").alias("n_windows"))
     slot = F.zip_with("uncased", "capital", lambda w, c: w.startswith("#") | (c > 0))
     items = items.select("item", F.xxhash64("words").alias("version"), F.transform("words", plain_word).alias("item_words"),
-                         slot.alias("slot")).join(sizes, ["item", "version"])
-    items = small_or_shuffled(written(items, "benchmark-items"))
+                         slot.alias("slot"))
+    bare = written(items.join(sizes, ["item", "version"], "left_anti").where(F.size("item_words") >= LEAST_WORDS)
+                   .select("item", "item_words"), "bare-items")
+    items = small_or_shuffled(written(items.join(sizes, ["item", "version"]), "benchmark-items"))
 
     wanted = small_or_shuffled(windows.select("window").distinct())
     hits = _windows(_with_forms(texts.select("hash", raw_words(F.col("text")).alias("words"))), "hash")
@@ -140,7 +167,11 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col:
                                        F.count_if(F.col("old") != F.col("new")).alias("changed_slots"))
     consistent = F.col("all").isNull() | (F.col("agree") >= CONSISTENT * F.col("all"))
     found = found.join(checked, key, "left").where(F.col("quoted") | ((F.col("coverage") >= COVERED) & consistent))
-    return _closest(found.withColumn("changed_slots", F.coalesce("changed_slots", F.lit(0))), "hash", "item")
+    found = found.select("hash", "item", "coverage", F.coalesce("changed_slots", F.lit(0)).alias("changed_slots"))
+    if bare.head(1):
+        plain = texts.select("hash", F.transform(raw_words(F.col("text")), plain_word).alias("words"))
+        found = found.union(_whole_items(plain, bare))
+    return _closest(found, "hash", "item")
 
 
 def _closest(found: DataFrame, *keys: str) -> DataFrame:
@@ -150,7 +181,7 @@ def _closest(found: DataFrame, *keys: str) -> DataFrame:
 
 
 def _hashed(docs: DataFrame, text_col: str) -> Column:
-    return F.xxhash64(F.col(text_col).cast("string"))
+    return F.xxhash64(docs[text_col].cast("string"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -158,9 +189,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """Benchmark items found in documents: the document's id, the item's, ``coverage`` and ``changed_slots``.
 
     One row for each document id and item; clean documents have none.  Repeated
-    rows count once.  Null and blank texts, and items of fewer than eight words,
+    rows count once.  Null and blank texts, and items of fewer than four words,
     match nothing.  ``coverage`` is the share of the item's windows that occur in
     the document, and ``changed_slots`` counts slot values that the document replaces.
+    Items of fewer than eight words, and those of little but numbers, units and names, are found only word for word.
     """
     texts = docs.select(F.col(id_col).alias("id"), _hashed(docs, text_col).alias("hash"), F.col(text_col).cast("string").alias("text"))
     found = written(_leaks(texts.drop("id"), benchmark, item_col, item_text_col), "benchmark-leaks")
@@ -170,7 +202,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; rows without an id stay."""
-    found = find_benchmark_items(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_found")).distinct()
+    """The documents that hold no benchmark item, with all their columns, whether or not they have an id.
+
+    Repeated rows stay or go together, and null and empty texts stay.
+    """
+    texts = docs.select(_hashed(docs, text_col).alias("hash"), docs[text_col].cast("string").alias("text"))
+    found = _leaks(texts, benchmark, "item_id", "text").select("hash").distinct()
     found = small_or_shuffled(written(found, "contaminated"))
-    return docs.join(found, docs[id_col] == found["_found"], "left_anti")
+    return docs.join(found, _hashed(docs, text_col) == found["hash"], "left_anti")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cartwise.session import shared_workdir
 
-# A joined side is copied to every executor only up to this many rows.
+# A joined side is copied to every executor only up to this many rows and bytes.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,10 +36,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_or_shuffled(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcasting if its counted rows are
-    few enough; a larger one is left to be joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def small_or_shuffled(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcasting if its counted rows and the bytes in them are few
+    enough; a larger one is left to be joined by a shuffle."""
+    if df.count() > max_rows:
+        return df
+    wide = [f.name for f in df.schema if f.dataType.typeName() in ("string", "binary", "array", "struct", "map")]
+    if wide:
+        size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*wide))))).first()[0] or 0
+        if size > max_bytes:
+            return df
+    return F.broadcast(df)
 
 
 def fraction(*columns, seed: int = 0):
