@@ -3,6 +3,7 @@
 Rows belong to buckets by the first bits of a hash.  Only a bucket that exceeds
 the byte limit is split, by one more bit, until every bucket fits.  A directory
 with an entry for each prefix of the deepest split then leads every row to its shard.
+A text that exceeds the limit by itself gets a shard of its own beforehand, so that it causes no splits.
 """
 
 from __future__ import annotations
@@ -47,17 +48,19 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 << 20, id_col: str = "doc
     """The documents with ``shard`` (a string of bits) and ``shard_bytes``, each shard in one partition.
 
     No shard holds more than ``max_bytes`` bytes of text, unless it is one text
-    that is larger by itself.  A row's place in the input enters its hash, so
+    that is larger by itself; its shard is named ``large-`` and a number.  A row's place in the input enters its hash, so
     repeated rows spread over shards like others.  Null ids and null or empty
     texts take part with no bytes.  Columns ``shard`` and ``shard_bytes`` of the input are replaced.
     """
     docs = docs.drop("shard", "shard_bytes")
     text = F.col(text_col).cast("string")
-    code = F.shiftrightunsigned(F.xxhash64(F.col(id_col), text, F.monotonically_increasing_id()), 64 - MAX_BITS)
-    coded = written(docs.withColumn("_code", code), "coded-rows")
+    row = F.monotonically_increasing_id()
+    code = F.shiftrightunsigned(F.xxhash64(F.col(id_col), text, row), 64 - MAX_BITS)
+    coded = written(docs.withColumns({"_row": row, "_code": code}), "coded-rows")
     bytes_of = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    directory = written(shard_directory(coded.select(F.col("_code").alias("code"), bytes_of.alias("bytes")), max_bytes),
-                        "shard-directory")
+    alone = bytes_of > max_bytes
+    directory = written(shard_directory(coded.where(~alone).select(F.col("_code").alias("code"), bytes_of.alias("bytes")),
+                                        max_bytes), "shard-directory")
     deepest = directory.agg(F.max("depth")).first()[0] or 0
     # Every prefix of the deepest split leads to the bucket that covers it.
     spare = F.lit(deepest) - F.col("depth")
@@ -67,5 +70,6 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 << 20, id_col: str = "doc
     entries = directory.select(F.explode(F.sequence(first, last)).alias("_entry"),
                                F.when(F.col("depth") == 0, "").otherwise(bits).alias("shard"), "shard_bytes")
     entries = small_or_shuffled(entries)
-    placed = coded.join(entries, _prefix("_code", deepest) == entries["_entry"])
-    return placed.drop("_code", "_entry").repartition("shard")
+    placed = coded.where(~alone).join(entries, _prefix("_code", deepest) == entries["_entry"]).drop("_entry")
+    large = coded.where(alone).withColumns({"shard": F.concat(F.lit("large-"), F.hex("_row")), "shard_bytes": bytes_of})
+    return placed.unionByName(large).drop("_code", "_row").repartition("shard")
