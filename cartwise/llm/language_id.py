@@ -198,26 +198,32 @@ def _label_texts(texts: list[str | None], labels: WordLabels) -> tuple[list[str]
 
 
 def train_language_network(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                           max_docs: int = 1600, max_chars: int = 1500) -> ByteNetwork:
+                           max_docs: int = 1600, max_words: int = 250) -> ByteNetwork:
     """Train on a bounded sample of labelled documents.
 
     The sample takes up to ``max_docs`` documents, the same number of each
-    language where there are enough, and the first ``max_chars`` characters of each.  Rows with
-    a null text or language, or a blank text, teach nothing.  Without any
+    language where there are enough, and about ``max_words`` words from all over each.  Rows with
+    a null text or language, or a text without letters, teach nothing.  Without any
     labelled row the network has no language and every text stays undetermined.
     """
-    known = docs.select(F.col(lang_col).alias("lang"), F.substring(F.col(text_col), 1, max_chars).alias("text")) \
-        .where(F.col("lang").isNotNull() & (F.trim("text") != ""))
+    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text")) \
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     each = max(1, max_docs // max(1, len(counts)))
     share = {lang: min(1.0, 1.5 * each / n) for lang, n in counts.items()}
-    rows = known.sampleBy("lang", share, seed=11).limit(2 * max_docs).toPandas() if counts else None
+    # A word is taken by its place and not by chance, so that a rerun learns the same.
+    words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
+    part = F.filter("words", lambda w, i: F.pmod(F.xxhash64(w, i), F.size("words")) < max_words)
+    rows = known.sampleBy("lang", share, seed=11).limit(2 * max_docs).select("lang", words.alias("words")).select(
+        "lang", F.array_join(part, " ").alias("text")).toPandas() if counts else None
     languages = sorted(counts)
     network = ByteNetwork(languages)
     if not languages or rows.empty:
         return ByteNetwork([])
     rows = rows.sort_values(["lang", "text"]).sample(frac=1, random_state=3).groupby("lang").head(each)
     words = [(w, languages.index(r.lang)) for r in rows.itertuples() for w in r.text.split()]
+    if not words:
+        return ByteNetwork([])
     codes, live, owner = _spans([w for w, _ in words])
     truth = np.array([k for _, k in words], "i8")[owner]
     order = np.random.default_rng(5).permutation(len(truth))
