@@ -106,12 +106,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
 
     All other rows are candidates.  Equal cosines go to the smaller id.  Null and
     zero vectors, and vectors with a null or non-finite component, take no part; neither do rows without an
-    id.  A repeated query row is asked once.  Where the radius holds fewer than
+    id and vectors of another length than most.  A repeated query row is asked once.  Where the radius holds fewer than
     ``k`` rows it grows until it holds enough.
     """
     rows = vectors.where(is_query | True).select(
         F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks")).where(F.col("id").isNotNull() & usable(F.col("vector")))
+    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(F.size("vector") == (lengths["length"] if lengths else 0))
     codes = learn_codes(rows.select("id", "vector"), k)
     n, n_asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     row_blocks, query_blocks = -(-n // BLOCK_ROWS) or 1, -(-n_asking // BLOCK_QUERIES) or 1
