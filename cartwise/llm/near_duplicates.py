@@ -13,7 +13,8 @@ copies share one signature and one node, so a group of copies costs no pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,9 @@ from cartwise.llm.frames import small_or_shuffled, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# With 28 bands of 5 slots, a pair of similarity 0.8 shares no band once in 60,000 times.
-BANDS, BAND_SLOTS = 28, 5
-SLOTS = BANDS * BAND_SLOTS
-# Similar texts agree in 112 of the 140 slots on average, and in fewer than this once in 5,000 times.
-AGREEING_SLOTS = 95
+SLOTS = 140
+# A pair of just the wanted similarity is overlooked once in so many times at most, by the bands or by the slots.
+MISSED_ONCE_IN = 50_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
@@ -144,15 +143,31 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_text
         live = np.flatnonzero(open_texts[doc] & (time <= limit[doc]))
 
 
+def band_slots(similarity: float) -> int:
+    """The most slots a band can have so that hardly any pair of the similarity shares none of the bands."""
+    return max((n for n in range(1, 21) if MISSED_ONCE_IN * (1 - similarity ** n) ** (SLOTS // n) <= 1), default=1)
+
+
+def agreeing_slots(similarity: float) -> int:
+    """How many slots all but very few pairs of the similarity agree in: a bound of their binomial distribution."""
+    missed = 0.0
+    for n in range(SLOTS + 1):
+        missed += math.comb(SLOTS, n) * similarity ** n * (1 - similarity) ** (SLOTS - n)
+        if MISSED_ONCE_IN * missed > 1:
+            return n
+    return SLOTS
+
+
 def _slot_keys(slots: np.ndarray) -> np.ndarray:
     """A hash of each slot's number and content."""
     return _mix((slots.astype("f4").view("u4").astype("u8") << np.uint64(8)) + np.arange(SLOTS, dtype="u8"))
 
 
-def _band_keys(keys: np.ndarray) -> np.ndarray:
-    parts = keys.reshape(len(keys), BANDS, BAND_SLOTS)
+def _band_keys(keys: np.ndarray, size: int) -> np.ndarray:
+    bands = SLOTS // size
+    parts = keys[:, :bands * size].reshape(len(keys), bands, size)
     band = parts[:, :, 0]
-    for j in range(1, BAND_SLOTS):
+    for j in range(1, size):
         band = _mix(band * _BASE + parts[:, :, j])
     return band.view("i8")
 
@@ -172,17 +187,20 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype("i4")), pa.array(values))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["text"].to_pylist()
-        for a, b in _chunks(texts):
-            owner, shingle, count = shingle_counts(texts[a:b])
-            some = np.bincount(owner, minlength=b - a) > 0
-            slots = _slot_keys(signatures(owner, shingle, count, b - a)[some])
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"][a:b], batch["id"][a:b], _lists(_band_keys(slots).ravel(), some * BANDS),
-                 _lists((slots >> np.uint64(32)).astype("u4").view("i4").ravel(), some * SLOTS)],
-                ["node", "id", "bands", "slots"])
+def _sign(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Signatures of texts, in single slots and in bands of ``size`` slots."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for a, b in _chunks(texts):
+                owner, shingle, count = shingle_counts(texts[a:b])
+                some = np.bincount(owner, minlength=b - a) > 0
+                slots = _slot_keys(signatures(owner, shingle, count, b - a)[some])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["node"][a:b], batch["id"][a:b], _lists(_band_keys(slots, size).ravel(), some * (SLOTS // size)),
+                     _lists((slots >> np.uint64(32)).astype("u4").view("i4").ravel(), some * SLOTS)],
+                    ["node", "id", "bands", "slots"])
+    return sign
 
 
 def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +234,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("node"))
     signed = rows.where("text is not null").mapInArrow(
-        _sign, f"node binary, id {rows.schema['id'].dataType.simpleString()}, bands array<bigint>, slots array<int>")
+        _sign(band_slots(similarity)), f"node binary, id {rows.schema['id'].dataType.simpleString()}, bands array<bigint>, slots array<int>")
     nodes = written(signed.groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
                                                 F.first("slots").alias("slots")), "signatures")
 
@@ -256,7 +274,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                                       F.col("items").alias("of_a"))
     right = full.select(F.col("band").alias("band_b"), F.col("node").alias("b"), F.col("part").alias("part_b"), "minor",
                         F.col("slots").alias("slots_b"), F.col("items").alias("of_b"))
-    alike = F.size(F.array_intersect("slots_a", "slots_b")) >= AGREEING_SLOTS
+    alike = F.size(F.array_intersect("slots_a", "slots_b")) >= agreeing_slots(similarity)
     apart = F.expr("band_a = band_b and part_a <> part_b and (not minor or a < b)")
     more = written(left.join(right, apart & alike & _similar(similarity)).select("a", "b").distinct(), "more-links")
     if not more.isEmpty():
@@ -265,7 +283,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     firsts = firsts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = firsts.groupBy("component").agg(F.min("first_id").alias("class_id"))
     classes = firsts.join(classes, "component").select("node", "class_id")
-    blank = F.coalesce(F.trim("text"), F.lit("")) == ""
+    # What separates words: the blank and all control characters.
+    blank = ~F.coalesce(F.col("text").rlike(r"[^\x00-\x20]"), F.lit(False))
     keyed = rows.select("id", F.when(~blank, F.col("node")).alias("node"))
     return keyed.join(classes, "node", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.col("node").alias("text_hash"))

@@ -43,6 +43,20 @@ def test_gradients_match_finite_differences():
         assert gradient[name][at] == pytest.approx((above - below) / 2e-3, abs=2e-4)
 
 
+def test_texts_without_letters_teach_nothing(spark):
+    docs = spark.createDataFrame([(1, "\n\t", "en"), (2, "12 34", "fr"), (3, None, "en")], "doc_id long, text string, lang string")
+    network = language_id.train_language_network(docs)
+    assert {r["lang_pred"] for r in language_id.predict_language(docs, network).collect()} == {"und"}
+
+
+def test_training_reads_words_from_all_over_a_text(spark):
+    # Made-up texts that all open with the same long passage.
+    rows = [(i, "same opening " * 500 + ("abcd bcda " if i % 2 else "wxyz xyzw ") * 800, "one" if i % 2 else "two") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.predict_language(docs, language_id.train_language_network(docs)).collect()
+    assert all(r["lang_pred"] == ("one" if r["doc_id"] % 2 else "two") for r in found)
+
+
 def test_language_of_held_out_texts(spark):
     def text(kind, n=30):
         return " ".join("".join(RNG.choice(list(kind), 4)) for _ in range(n))
@@ -103,6 +117,29 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(docs.where("false")).count() == 0
 
 
+def test_bands_and_slots_follow_the_similarity():
+    assert near_duplicates.band_slots(0.8) == 5
+    for similarity in (0.5, 0.6, 0.7, 0.8, 0.9):
+        size, least = near_duplicates.band_slots(similarity), near_duplicates.agreeing_slots(similarity)
+        agree = RNG.random((200_000, near_duplicates.SLOTS)) < similarity
+        bands = agree[:, :near_duplicates.SLOTS // size * size].reshape(len(agree), -1, size).all(axis=2).any(axis=1)
+        assert (~bands).sum() <= 15 and (agree.sum(axis=1) < least).sum() <= 15
+        assert least > 0.6 * similarity * near_duplicates.SLOTS
+
+
+def test_less_similar_texts_are_found_on_request(spark):
+    # Texts that share about 70 of 100 shingles.
+    texts = [words(88, 100 * i) + " " + words(16, 50_000 + 100 * i + 50 * k) for i in range(40) for k in (0, 1)]
+    found = near_duplicates.near_duplicate_classes(frame(spark, texts), similarity=0.6).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(80)}
+    assert all(r["doc_id"] == r["class_id"] for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect())
+
+
+def test_texts_of_line_ends_all_stay(spark):
+    docs = frame(spark, ["\n", "\n", "\t \r\n", " ", "", None, "a\n", "a\n"])
+    assert sorted(r["doc_id"] for r in near_duplicates.without_near_duplicates(docs).collect()) == [0, 1, 2, 3, 4, 5, 6]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -155,6 +192,21 @@ def test_half_a_passage_is_found(spark):
     assert set(leaks(spark, [words(20) + " and more", words(12) + " and more"], [words(60)])) == {(0, 0)}
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    # Made-up questions without a window of eight words or of four plain ones.
+    short = ["What is the capital of France?", "Add 12 kg, 5 kg, 7 kg, 9 kg and 3 kg.", "Who?"]
+    texts = [f"{words(9)}: WHAT is the capital of France {words(9)}", f"{words(20)} {short[1]}", "Add 12 kg, 5 kg, 7 kg, 9 kg and 4 kg.",
+             "What is the capital of Spain? Who?", "What is the capital", None]
+    assert set(leaks(spark, texts, short)) == {(0, 0), (1, 1)}
+
+
+def test_contaminated_rows_without_an_id_go_too(spark):
+    docs = spark.createDataFrame([(None, f"{words(9)} {TOM}"), (None, words(30)), (1, TOM), (2, None), (3, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, TOM)], "item_id long, text string")
+    kept = decontamination.without_benchmark_items(docs, items).collect()
+    assert {tuple(r) for r in kept} == {(None, words(30)), (2, None), (3, "")}
+
+
 # Mixing and sharding --------------------------------------------------------------------------
 
 def test_poisson_quantiles(spark):
@@ -198,6 +250,16 @@ def test_shards_fit_and_hold_every_row(spark):
     assert sharding.assign_shards(docs.where("false")).isEmpty()
 
 
+def test_one_long_text_does_not_deepen_the_directory(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x" * 50).alias("text"))
+    large = spark.createDataFrame([(-1, "y" * 200_000), (-1, "y" * 200_000)], "doc_id long, text string")
+    found = sharding.assign_shards(docs.union(large), max_bytes=10_000).groupBy("shard").agg(
+        F.sum(F.length("text")).alias("bytes"), F.first("shard_bytes").alias("noted")).collect()
+    assert sorted(r["bytes"] for r in found)[-3] <= 10_000 and all(r["bytes"] == r["noted"] for r in found)
+    assert [r["bytes"] for r in found if r["bytes"] > 10_000] == [200_000] * 2
+    assert max(len(r["shard"]) for r in found if r["bytes"] <= 10_000) <= 8
+
+
 # Tokens ---------------------------------------------------------------------------------------
 
 def test_levels_address_every_id():
@@ -232,7 +294,8 @@ def test_neighbours_agree_with_all_cosines(spark):
     x = RNG.normal(size=(600, 16))
     x[5] = x[0]
     x[6] = x[0]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(700, None), (800, [0.0] * 16), (900, [float("nan")] + [1.0] * 15)]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(700, None), (800, [0.0] * 16), (900, [float("nan")] + [1.0] * 15),
+                                                              (1000, [1.0] * 9)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = collections.defaultdict(list)
     for r in vector_search.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
