@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     turn = 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        degrees = both.groupBy("a").count().toDF("to", "links")
+        # Stored, so that the join below can split the links of a busy node.
+        degrees = written(both.groupBy("a").count().toDF("to", "links"), "graph-degrees")
         order = F.struct("links", F.xxhash64(F.lit(turn), "to"), "to")
         moves = both.toDF("node", "to").union(degrees.select("to", "to")).join(degrees, "to") \
             .groupBy("node").agg(F.max_by("to", order).alias("to"))
