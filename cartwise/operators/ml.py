@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise import schemas
+from cartwise.session import materialize
 
 HASH_BUCKETS = 10_000
 MAX_CATEGORIES = 8
@@ -111,24 +112,6 @@ def random_forest(num_trees: int = 20, max_depth: int = 5, subsampling: float =
                                   maxDepth=max_depth, impurity="gini", subsamplingRate=subsampling, seed=seed)
 
 
-def assemble_features(df: DataFrame, features: tuple[str, ...] = schemas.MODEL_FEATURES,
-                      output: str = "features") -> DataFrame:
-    """The feature columns as one vector, in the order given."""
-    return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
-
-
-def fit_logistic(train: DataFrame, features: tuple[str, ...] = schemas.MODEL_FEATURES, max_iter: int = 100,
-                 reg: float = 0.1, weight_col: str | None = None):
-    """Fit assembler, category coding and logistic regression on the training rows."""
-    return feature_pipeline(features, logistic_regression(max_iter, reg, weight_col)).fit(train)
-
-
-def fit_random_forest(train: DataFrame, features: tuple[str, ...] = schemas.MODEL_FEATURES,
-                      subsampling: float = 0.382, seed: int = 42):
-    """Fit assembler, category coding and a 20-tree random forest on the training rows."""
-    return feature_pipeline(features, random_forest(subsampling=subsampling, seed=seed)).fit(train)
-
-
 def feature_pipeline(features: tuple[str, ...], classifier) -> Pipeline:
     """Assemble the features, code the small-range ones as categories, classify.
 
@@ -199,8 +182,9 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label", ranges: i
     range from a window partitioned by range, so no step gathers all scores
     in one task.  NULL when either class is absent.
     """
-    per_score = df.groupBy(F.col(score).cast("double").alias("s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    # Kept, as the bounds, the offsets and the sum all read it: the scores are derived once.
+    per_score = materialize(df.groupBy(F.col(score).cast("double").alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
     qs = [i / ranges for i in range(1, ranges)]
     bounds = per_score.agg(F.percentile_approx("s", qs, 10_000).alias("b")).scalar()
     # Range of a score = number of bounds below it: its position in the sorted

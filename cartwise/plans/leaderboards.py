@@ -166,17 +166,16 @@ def top_items_by_age_bucket(log: DataFrame, info: DataFrame, day: int = DAY, k:
 
 
 def dedup_inflation_by_item(log: DataFrame, day: int = DAY) -> DataFrame:
-    """Per item, day counts with every row, within-day dedup and first-seen dedup."""
-    rows = engaged_rows(log, day, "non_click")
-    per_user_action = rows.groupBy("item_id", "user_id", "action_type").agg(F.count(F.lit(1)).alias("n"))
-    base = per_user_action.groupBy("item_id").agg(
-        F.sum("n").cast("bigint").alias("cnt_all"),
-        F.count(F.lit(1)).alias("cnt_within_day"))
-    firsts = day_counts(log, "item_id", day, "first_seen").withColumnRenamed("item_id", "fs_item")
-    joined = base.join(firsts, base["item_id"].eqNullSafe(firsts["fs_item"]), "left")
-    return joined.select(
-        "item_id", "cnt_all", "cnt_within_day",
-        F.coalesce(F.col("cnt"), F.lit(0)).cast("bigint").alias("cnt_first_seen"),
+    """Per item, day counts with every row, within-day dedup and first-seen dedup.
+
+    One collapse of the non-click log to each (user, item, action) gives all three: its
+    rows on the day, whether there are any, and whether its first row of all is among them.
+    """
+    actions = log.where(is_engagement("action_type", "non_click")).groupBy("item_id", "user_id", "action_type").agg(
+        F.count_if(F.col("time_stamp") == day).alias("n"), F.min_by("time_stamp", "log_seq").alias("first_day"))
+    return actions.where("n > 0").groupBy("item_id").agg(
+        F.sum("n").alias("cnt_all"), F.count(F.lit(1)).alias("cnt_within_day"),
+        F.count_if(F.col("first_day") == day).alias("cnt_first_seen"),
     ).withColumn("inflation", F.col("cnt_all") - F.col("cnt_first_seen"))
 
 

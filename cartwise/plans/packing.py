@@ -73,9 +73,10 @@ def pack_user_log(log: DataFrame, info: DataFrame, train: DataFrame, test: DataF
     listed_users = train.select("user_id").unionByName(test.select("user_id"))
     rows = salted_semi_join(log.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull()),
                             listed_users, ["user_id"], salts=16)
-    partial = (rows.withColumn("salt", F.pmod(F.coalesce("log_seq", F.lit(0)), F.lit(PACK_SALT)))
-               .groupBy("user_id", "seller_id", "salt")
-               .agg(F.concat_ws("#", F.collect_list(log_entry())).alias("part")))
+    # Kept, because the strings and the list of pairs both come from it: the log is read once.
+    partial = materialize(rows.withColumn("salt", F.pmod(F.coalesce("log_seq", F.lit(0)), F.lit(PACK_SALT)))
+                          .groupBy("user_id", "seller_id", "salt")
+                          .agg(F.concat_ws("#", F.collect_list(log_entry())).alias("part")))
     packed = partial.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
         F.concat_ws("#", F.collect_list("part")).alias("activity_log"))
     # Profiles and labels meet on the narrow list of pairs first, so the strings
@@ -83,7 +84,7 @@ def pack_user_log(log: DataFrame, info: DataFrame, train: DataFrame, test: DataF
     profile = info.groupBy("user_id").agg(F.min(F.struct("age_range", "gender")).alias("p"))
     labels = train.groupBy("user_id", "merchant_id").agg(F.max("label").alias("train_label"))
     tests = test.select("user_id", "merchant_id", F.lit(True).alias("in_test")).distinct()
-    pairs = rows.select("user_id", F.col("seller_id").alias("merchant_id")).distinct()
+    pairs = partial.select("user_id", F.col("seller_id").alias("merchant_id")).distinct()
     known = (pairs.join(profile, "user_id", "left")
              .join(labels, ["user_id", "merchant_id"], "left")
              .join(tests, ["user_id", "merchant_id"], "left"))
