@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
-from cartwise.functions.columns import safe_ratio
+from cartwise.functions.columns import safe_ratio, valid_day_filter
 from cartwise.operators.aggregates import fine_activity, pair_activity, summed_activity
 from cartwise.operators.filters import drop_incomplete, unknown_to_null
-from cartwise.operators.joins import attach_activity, attach_profile, salted_semi_join
+from cartwise.operators.joins import attach_activity, attach_profile, salted_left_join, salted_semi_join
 from cartwise.session import materialize
 from cartwise.sources.tables import read_table
 
+# The season's smaller promotions before the one whose buyers are modelled.
+EARLIER_PROMOTIONS = (618, 909)
 FEATURE_COLUMNS = ["age_range", "gender", *schemas.ACTIVITY_COLUMNS]
 
 
@@ -51,6 +53,27 @@ def scoring_features(pairs: DataFrame, info: DataFrame, log: DataFrame) -> DataF
     return joined.select("user_id", "merchant_id", "prob", *FEATURE_COLUMNS)
 
 
+def earlier_promotion_features(log: DataFrame, info: DataFrame, days: tuple[int, ...] = EARLIER_PROMOTIONS) -> DataFrame:
+    """More rows to train on: new buyers of earlier promotion days, as they looked on that day.
+
+    A pair belongs to the day if its first purchase of the season falls on it, and its label is 1 if a
+    later purchase follows.  The activity counts see its rows up to and including the day, so
+    nothing that happens afterwards changes a feature.  One row for each pair and profile row of
+    its user; rows with an unknown or missing age or gender are dropped, and so are log rows off the season's days.
+    """
+    fine = materialize(fine_activity(log.where(valid_day_filter("time_stamp"))))
+    buyers = fine.where("purchase > 0").groupBy("user_id", "merchant_id").agg(
+        F.min("time_stamp").alias("promotion_day"), F.max("time_stamp").alias("last_day"))
+    new = materialize(buyers.where(F.col("promotion_day").isin(*days)).select(
+        "user_id", "merchant_id", "promotion_day", (F.col("last_day") > F.col("promotion_day")).cast("int").alias("label")))
+    keys = ["user_id", "merchant_id"]
+    seen = salted_left_join(fine, new.select(*keys, "promotion_day"), keys, salt_from="item_id").where(
+        F.col("time_stamp") <= F.col("promotion_day"))
+    rows = attach_profile(attach_activity(new, summed_activity(seen), how="inner"), info, how="inner")
+    cleaned = drop_incomplete(unknown_to_null(rows), ["age_range", "gender"])
+    return cleaned.select("promotion_day", *keys, "label", *FEATURE_COLUMNS)
+
+
 def pair_context_features(train: DataFrame, test: DataFrame, log: DataFrame) -> DataFrame:
     """What each listed pair's user does in the whole shop, and how loyal its merchant's buyers are.
 
@@ -100,3 +123,7 @@ def scoring_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_context_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_context_features(*(read_table(spark, tables_dir, n) for n in ("train_pairs", "test_pairs", "user_log")))
+
+
+def earlier_promotion_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return earlier_promotion_features(*(read_table(spark, tables_dir, n) for n in ("user_log", "user_info")))

@@ -122,6 +122,16 @@ def test_context_of_listed_pairs(spark):
     assert found[9, 999] == (0, 0, 0, 0, 0, 0, None)
 
 
+def test_new_buyers_of_earlier_promotions(spark):
+    # (user, item, merchant, day, action): 1 comes back, 2 does not, 3 bought before, 4 has no known age.
+    rows = [(1, 10, 5, 601, 0), (1, 10, 5, 618, 2), (1, 11, 5, 618, 2), (1, 12, 5, 700, 3), (1, 10, 5, 1112, 2), (2, 10, 5, 909, 2),
+            (2, 10, 5, 910, 1), (3, 10, 5, 617, 2), (3, 10, 5, 618, 2), (4, 10, 5, 618, 2), (2, 10, 5, 431, 2)]
+    info = spark.createDataFrame([(1, 2, 0), (1, 2, 0), (2, 3, 1), (3, 3, 1), (4, 0, 1)], schemas.USER_INFO)
+    found = tuples(features.earlier_promotion_features(make_log(spark, rows), info))
+    first = (618, 1, 5, 1, 2, 0, 3, 1, 0, 2, 0, 2, 1, 2)
+    assert found == [first, first, (909, 2, 5, 0, 3, 1, 1, 0, 0, 1, 0, 1, 1, 1)]
+
+
 # Submission ---------------------------------------------------------------------------------
 
 def test_submission_scores_every_pair_with_the_saved_model(spark, tmp_path):
