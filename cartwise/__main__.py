@@ -15,10 +15,10 @@ import sys
 
 from cartwise import schemas
 from cartwise.plans import (activity, approx, demographics, features, ingest, leaderboards, modeling, packing, recommend,
-                            retention, submission, text_reports)
+                            retention, submission, text_reports, users)
 
 PLAN_MODULES = (leaderboards, demographics, activity, features, packing, ingest, approx, modeling, recommend, retention,
-                submission)
+                submission, users)
 
 
 def available_jobs() -> dict:
