@@ -67,3 +67,12 @@ def test_joins_keep_or_drop_as_documented(shop, spark):
     attached = {(r["user_id"], r["merchant_id"]): r["lognum"] for r in J.attach_activity(train, activity).collect()}
     assert attached[(1, 100)] == 4 and attached[(6, 100)] is None
     assert len(seqs(J.log_of_pairs(log, train.where("label = 1")))) == 6
+
+
+@pytest.mark.parametrize("join", [J.salted_semi_join, J.salted_left_join])
+def test_salted_joins_never_broadcast_the_repeated_keys(shop, join):
+    log, info, *_ = shop
+    keys = info.select("user_id")
+    joined = join(log, keys, ["user_id"])
+    assert "Broadcast" not in joined._jdf.queryExecution().sparkPlan().toString()
+    assert seqs(joined) == list(range(1, 13))
