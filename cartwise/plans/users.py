@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartwise import schemas
 from cartwise.functions.columns import action_count
 from cartwise.operators.groups import linked_groups
-from cartwise.session import materialize
+from cartwise.session import in_all_tasks, materialize
 from cartwise.sources.tables import read_table
 
 log_of_run = logging.getLogger(__name__)
@@ -119,7 +119,8 @@ def buyer_segments(log: DataFrame, day: int = schemas.DOUBLE_ELEVEN, k: int = 5,
     fewer than k different buyers there are fewer segments.
     """
     bought = F.coalesce((F.col("action_type") == schemas.PURCHASE) & (F.col("time_stamp") == day), F.lit(False))
-    visits = log.where(F.col("user_id").isNotNull()).groupBy("user_id", "seller_id", "time_stamp").agg(
+    keys = ["user_id", "seller_id", "time_stamp"]
+    visits = in_all_tasks(log.where(F.col("user_id").isNotNull()).select(*keys, "action_type"), *keys).groupBy(*keys).agg(
         action_count(schemas.CLICK).alias("clicks"), action_count(schemas.PURCHASE).alias("purchases"), F.max(bought).alias("bought"))
     buyers = materialize(visits.groupBy("user_id").agg(
         F.sum("clicks").alias("clicks"), F.sum("purchases").alias("purchases"), F.count_distinct("seller_id").alias("merchants"),

@@ -2,6 +2,8 @@
 
 from cartwise import schemas
 from cartwise.operators.aggregates import fine_activity
+from cartwise.operators.joins import log_of_pairs
+from cartwise.plans import users
 
 KEPT_NUMBER = "REPARTITION_BY_NUM"
 
@@ -18,3 +20,18 @@ def plan_of(df, capsys) -> str:
 
 def test_pair_activity_counts_in_all_tasks(spark, capsys):
     assert KEPT_NUMBER in plan_of(fine_activity(one_click(spark)), capsys)
+
+
+def test_log_rows_meet_listed_pairs_in_all_tasks(spark, capsys):
+    pairs = spark.createDataFrame([(1, 1, 0)], schemas.TRAIN_PAIRS)
+    plan = plan_of(log_of_pairs(one_click(spark), pairs), capsys)
+    # The dealing out serves the join itself: the log is not shuffled again for it.
+    below_join = plan[plan.index("SortMergeJoin"):]
+    assert KEPT_NUMBER in below_join[below_join.index("Exchange"):].splitlines()[0]
+
+
+def test_visits_of_buyers_are_counted_in_all_tasks(spark, capsys, monkeypatch):
+    kept = []
+    monkeypatch.setattr(users, "materialize", lambda df: kept.append(df) or df)
+    users.buyer_segments(one_click(spark))
+    assert KEPT_NUMBER in plan_of(kept[0], capsys)
