@@ -3,7 +3,7 @@
 from cartwise import schemas
 from cartwise.operators.aggregates import fine_activity
 from cartwise.operators.joins import log_of_pairs
-from cartwise.plans import users
+from cartwise.plans import ingest, users
 
 KEPT_NUMBER = "REPARTITION_BY_NUM"
 
@@ -35,3 +35,7 @@ def test_visits_of_buyers_are_counted_in_all_tasks(spark, capsys, monkeypatch):
     monkeypatch.setattr(users, "materialize", lambda df: kept.append(df) or df)
     users.buyer_segments(one_click(spark))
     assert KEPT_NUMBER in plan_of(kept[0], capsys)
+
+
+def test_log_is_loaded_in_all_tasks(spark, capsys):
+    assert KEPT_NUMBER in plan_of(ingest.validate_log(one_click(spark))[0], capsys)
