@@ -39,3 +39,11 @@ def test_visits_of_buyers_are_counted_in_all_tasks(spark, capsys, monkeypatch):
 
 def test_log_is_loaded_in_all_tasks(spark, capsys):
     assert KEPT_NUMBER in plan_of(ingest.validate_log(one_click(spark))[0], capsys)
+
+
+def test_log_rules_are_counted_in_all_tasks(spark, capsys, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ingest, "materialize", lambda df: kept.append(df) or df)
+    others = [spark.createDataFrame([], schemas.TABLES[name]) for name in ("user_info", "train_pairs", "test_pairs", "packed_log")]
+    ingest.data_quality_report(one_click(spark), *others)
+    assert KEPT_NUMBER in plan_of(kept[0], capsys)
