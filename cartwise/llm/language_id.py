@@ -20,7 +20,9 @@ UNDETERMINED = "und"
 # Bytes that the network reads at a time; a longer word is read in pieces.
 SPAN = 24
 # Distinct words whose labels a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 50_000
+# Documents that a task unpacks at a time.
+PIECE = 256
 
 
 def _gates(x, h, U, hidden):
@@ -175,6 +177,13 @@ def _blocks(texts: Iterator[str | None], size: int = 1 << 20) -> Iterator[list[t
     yield block
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time: texts and their words take many times the memory of a batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PIECE):
+            yield batch.slice(at, PIECE)
+
+
 def _label_texts(texts: list[str | None], labels: WordLabels) -> tuple[list[str], list[float]]:
     if not labels.network.languages:
         return [UNDETERMINED] * len(texts), [0.0] * len(texts)
@@ -244,7 +253,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_i
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = WordLabels(network)
-        for batch in batches:
+        for batch in _pieces(batches):
             names, scores = _label_texts(batch["text"].to_pylist(), labels)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
@@ -262,7 +271,7 @@ def with_known_language(docs: DataFrame, network: ByteNetwork, text_col: str = "
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = WordLabels(network)
-        for batch in batches:
+        for batch in _pieces(batches):
             names, scores = _label_texts(batch.column(at).to_pylist(), labels)
             yield batch.filter(pa.array([n != UNDETERMINED and s >= min_score for n, s in zip(names, scores)], pa.bool_()))
 

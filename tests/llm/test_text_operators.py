@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,22 @@ def test_training_reads_words_from_all_over_a_text(spark):
     assert all(r["lang_pred"] == ("one" if r["doc_id"] % 2 else "two") for r in found)
 
 
+def test_documents_are_labelled_a_few_at_a_time(monkeypatch):
+    class Docs:
+        columns, schema = ["text"], None
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    sizes = []
+    monkeypatch.setattr(language_id, "_label_texts",
+                        lambda texts, labels: sizes.append(len(texts)) or (["a"] * len(texts), [1.0] * len(texts)))
+    batch = pa.RecordBatch.from_pydict({"text": [f"w{i}" for i in range(5000)]})
+    kept = language_id.with_known_language(Docs(), language_id.ByteNetwork(["a"]))(iter([batch]))
+    assert pa.Table.from_batches(kept)["text"].to_pylist() == batch["text"].to_pylist()
+    assert max(sizes) < 1000
+
+
 def test_language_of_held_out_texts(spark):
     def text(kind, n=30):
         return " ".join("".join(RNG.choice(list(kind), 4)) for _ in range(n))
