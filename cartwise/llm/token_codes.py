@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from cartwise.llm.frames import small_or_shuffled
 BLOCK_IDS = 1 << 18
 # Bits between two entries of the rank directory.
 RANK_BITS = 512
-# Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# Distinct words, and pieces of words, whose ids a worker remembers before it starts afresh.
+REMEMBERED = 300_000
 # Lower-case Latin letters followed by signs, if any.
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
@@ -81,8 +82,9 @@ def id_at(levels: list[dict[str, bytes]], position: int) -> int:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts word by word and remembers the ids of words that recur.
 
+    Most distinct words of a large corpus occur once; remembering these would cost memory and save nothing.
     The tokenizer must treat words between spaces and line ends independently
     and drop white space; the text's ids are then those of its words, one after another.
     """
@@ -95,10 +97,10 @@ class WordEncoder:
         # Where case never counts and signs part from letters, words share the ids of their letters and signs.
         self.in_pieces = bool(rules and cut and rules.normalize_str("AÉ") == "aé"
                               and [piece for piece, _ in cut.pre_tokenize_str("a.,")] == ["a", ".,"])
+        self.pieces: dict[str, bytes] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.pieces: dict[str, bytes] = {}
         self.rows: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, "u4")
         self.ends = np.zeros(1 << 14, "i8")
@@ -122,7 +124,10 @@ class WordEncoder:
                 out.append(array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
         return out
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], recurring: int) -> None:
+        """Place the ids of new words after the remembered ones; all but the first ``recurring`` are overwritten next time."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
         found = self._encoded(words)
         sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
         n, used = len(self.rows), int(self.ends[len(self.rows) - 1]) if self.rows else 0
@@ -132,7 +137,7 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ends[n:n + len(words)] = used + np.cumsum(sizes)
         self.ids[used:used + sizes.sum()] = np.frombuffer(b"".join(found), "u4")
-        self.rows.update(zip(words, range(n, n + len(words))))
+        self.rows.update(zip(words[:recurring], range(n, n + recurring)))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -141,8 +146,13 @@ class WordEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.rows) > REMEMBERED:
             self.forget()
-        self._learn([word for word in distinct if word not in self.rows])
-        rows = np.fromiter(map(self.rows.__getitem__, distinct), "i8", len(distinct))[coded.indices.to_numpy()]
+        places = coded.indices.to_numpy()
+        rows = np.fromiter(map(self.rows.get, distinct, repeat(-1)), "i8", len(distinct))
+        recurs = np.bincount(places, minlength=len(distinct)) > 1
+        new = np.concatenate([np.flatnonzero((rows < 0) & recurs), np.flatnonzero((rows < 0) & ~recurs)])
+        rows[new] = len(self.rows) + np.arange(len(new))
+        self._learn([distinct[i] for i in new.tolist()], int(recurs[new].sum()))
+        rows = rows[places]
         ends = self.ends[rows]
         starts = np.where(rows > 0, self.ends[rows - 1], 0)
         sizes = ends - starts
@@ -159,8 +169,8 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def _chunks(batch: pa.RecordBatch, max_bytes: int = 1 << 23) -> Iterator[tuple[list, pa.Array]]:
-    """Document ids and texts of a batch, some eight million bytes at a time."""
+def _chunks(batch: pa.RecordBatch, max_bytes: int = 1 << 22) -> Iterator[tuple[list, pa.Array]]:
+    """Document ids and texts of a batch, some four million bytes at a time."""
     texts = pc.fill_null(batch["text"], "")
     held = np.cumsum(pc.binary_length(texts).to_numpy().astype("i8")) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), len(held)]

@@ -305,6 +305,17 @@ def test_token_files_round_trip(spark, tmp_path):
     assert set(picked) == {(0, 0), (4, 2999), (4, 3000)} and picked[4, 3000] == 2
 
 
+def test_encoder_remembers_only_words_that_recur():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    whole, encoder = Tokenizer.from_str(source), token_codes.WordEncoder(source)
+    for texts in (["unseen1 often", "often unseen2"], ["unseen3 often unseen1", "", "unseen2 more more"], ["more often"]):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [
+            whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert set(encoder.rows) == {"often", "more"}
+
+
 # Vectors ----------------------------------------------------------------------------------------
 
 def test_neighbours_agree_with_all_cosines(spark):
